@@ -180,7 +180,7 @@ def listing_price_changes(valid: DataFrame) -> DataFrame:
 def _keywords_match(title: Column, keywords: Column) -> Column:
     """Every keyword of the array occurs in the title, ignoring case."""
     lowered = F.lower(title)
-    return F.forall(keywords, lambda k: F.locate(F.lower(k), lowered) > 0)
+    return F.forall(keywords, lambda k: F.contains(lowered, F.lower(k)))
 
 
 def split_keywords(keywords: str | None) -> list[str]:
