@@ -82,22 +82,21 @@ def issue_rows(checked: DataFrame, rules: Sequence[Rule], with_details: bool = F
     return exploded.where(F.col("issue").isNotNull()).select("record_id", "partition_date", "issue.*")
 
 
-def quality_metrics(checked: DataFrame, rules: Sequence[Rule], source: str) -> DataFrame:
-    """Per-day quality metrics of a checked table.
-
-    ``valid_records`` counts rows without a blocking issue; the severity
-    columns count issues.  ``quality_score`` is 100 times valid over total and
-    ``generated_at`` is the day's run time.
-    """
+def metric_aggregates(rules: Sequence[Rule]) -> list[Column]:
+    """The per-day sums behind the quality metrics; usable in batch and streaming aggregates."""
     by_severity = {s: _flag_sum(rules, lambda r, s=s: r.severity == s) for s in SEVERITIES}
-    daily = checked.groupBy("partition_date").agg(
+    return [
         F.count(F.lit(1)).alias("total_records"),
         count_where(~F.col(BLOCKED)).alias("valid_records"),
         F.sum(by_severity[CRITICAL]).cast("bigint").alias("critical_issues"),
         F.sum(by_severity[ERROR]).cast("bigint").alias("error_issues"),
         F.sum(by_severity[WARNING]).cast("bigint").alias("warning_issues"),
         F.sum(by_severity[INFO]).cast("bigint").alias("info_issues"),
-    )
+    ]
+
+
+def finish_metrics(daily: DataFrame, source: str) -> DataFrame:
+    """Metric rows from the per-day sums: invalid rows, score and run time."""
     return daily.select(
         F.lit(source).alias("source"),
         "partition_date",
@@ -113,6 +112,16 @@ def quality_metrics(checked: DataFrame, rules: Sequence[Rule], source: str) -> D
     )
 
 
+def quality_metrics(checked: DataFrame, rules: Sequence[Rule], source: str) -> DataFrame:
+    """Per-day quality metrics of a checked table.
+
+    ``valid_records`` counts rows without a blocking issue; the severity
+    columns count issues.  ``quality_score`` is 100 times valid over total and
+    ``generated_at`` is the day's run time.
+    """
+    return finish_metrics(checked.groupBy("partition_date").agg(*metric_aggregates(rules)), source)
+
+
 def quarantine_rows(checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Blocked rows with the sorted 'field:rule' list of what blocks them and their issue count."""
     blocking = [F.when(F.col(check_name(i)), F.lit(f"{r.field}:{r.name}")) for i, r in enumerate(rules) if r.blocking]
