@@ -30,9 +30,15 @@ def table_location(store: str, table: str) -> str:
 
 
 def write_days(df: DataFrame, store: str, table: str, partition: str = DAY) -> None:
-    """Replace the days present in ``df`` in the stored table."""
+    """Replace the days present in ``df`` in the stored table.
+
+    A rebalance on the day column clusters each day's rows into few files,
+    while adaptive execution still splits a day that holds a large share of
+    the rows across several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(table_location(store, table))
