@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -117,8 +118,12 @@ def validate_quotes_daily(spark: SparkSession, data_dir: str, store: str | None
     """Check each day's distinct raw quotes, store valid ones with the day's score,
     the quarantine, all issues and one metrics row per day; warn for days below 95."""
     store = store_for(spark, "validate_quotes_daily", store)
-    checked = validation.checked_quotes(read_table(spark, data_dir, QUOTES))
-    scored = _validate(checked, QUOTE_RULES, STOCK_SOURCE, store, "validated_stock_data", "quote_quarantine", "quote_issues")
+    # The de-duplicated, checked quotes feed four writes; keep them rather than shuffle four times.
+    checked = validation.checked_quotes(read_table(spark, data_dir, QUOTES)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scored = _validate(checked, QUOTE_RULES, STOCK_SOURCE, store, "validated_stock_data", "quote_quarantine", "quote_issues")
+    finally:
+        checked.unpersist()
     back = read_stored(spark, store, "validated_stock_data", scored)
     return back.select("record_id", "symbol", "current_price", DAY, "validation_score", "validation_timestamp")
 
@@ -214,11 +219,24 @@ def _completed_days(spark: SparkSession, store: str) -> set[dt.date]:
 
 
 def _run_days(spark: SparkSession, raw: DataFrame, quotes: DataFrame, watchlist: DataFrame, store: str) -> None:
-    distinct = validation.distinct_quotes(quotes)
-    write_days(raw, store, "raw_products")
-    write_days(distinct, store, "raw_stock_data")
+    """One batch of days written from one de-duplication of the quotes.
+
+    The distinct quotes (a shuffle) are kept, memory then disk, while the
+    batch's tables are written; listing checks are a narrow projection and are
+    cheaper to re-scan than to keep.  A lost executor's share is recomputed.
+    """
+    distinct = validation.distinct_quotes(quotes).persist(StorageLevel.MEMORY_AND_DISK)
     checked_l = validation.check_rows(raw, LISTING_RULES)
     checked_q = validation.check_rows(distinct, QUOTE_RULES)
+    try:
+        _write_day_tables(spark, raw, distinct, checked_l, checked_q, watchlist, store)
+    finally:
+        distinct.unpersist()
+
+
+def _write_day_tables(spark, raw, distinct, checked_l, checked_q, watchlist, store) -> None:
+    write_days(raw, store, "raw_products")
+    write_days(distinct, store, "raw_stock_data")
     metrics = validation.quality_metrics(checked_l, LISTING_RULES, PRODUCT_SOURCE).unionByName(
         validation.quality_metrics(checked_q, QUOTE_RULES, STOCK_SOURCE)
     )
