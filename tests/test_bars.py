@@ -54,3 +54,30 @@ def test_repeated_bar_keeps_greater_close_and_weekly_buckets(spark):
     returns = {r.bar_date.day: r for r in market.daily_returns(_bars(spark, rows)).collect()}
     assert returns[2].prev_close is None and returns[2].close_price == 2.5
     assert abs(returns[4].daily_return - (3.0 / 2.5 - 1)) < 1e-12
+
+
+def test_snapshot_previous_close_fallbacks(spark):
+    rows = [
+        ("PROF", dt.datetime(2026, 3, 2), 1.0, 1.0, 1.0, 10.0, 10.0, 1),
+        ("PROF", dt.datetime(2026, 3, 3), 1.0, 1.0, 1.0, 12.0, 12.0, 2),
+        ("PRIOR", dt.datetime(2026, 3, 2), 1.0, 1.0, 1.0, 10.0, 10.0, 1),
+        ("PRIOR", dt.datetime(2026, 3, 3), 1.0, 1.0, 1.0, 11.0, 11.0, 2),
+        ("ONE", dt.datetime(2026, 3, 3), 1.0, 1.0, 1.0, 5.0, 5.0, 3),
+        ("ZERO", dt.datetime(2026, 3, 3), 1.0, 1.0, 1.0, 5.0, 5.0, 3),
+        ("PROF", dt.datetime(2026, 3, 4), 1.0, 1.0, 1.0, 99.0, 99.0, 9),
+    ]
+    profiles = spark.createDataFrame(
+        [("PROF", "Prof Corp", None, 8.0, 1e9, "Tech"), ("ZERO", None, "EUR", 0.0, None, "")],
+        "symbol string, longName string, currency string, previousClose double, marketCap double, sector string",
+    )
+    watchlist = spark.createDataFrame([("PRIOR", "Prior Inc", "tech")], "symbol string, company_name string, segment string")
+    snap = {
+        r.symbol: r
+        for r in market.quote_snapshot(_bars(spark, rows), profiles, watchlist, dt.datetime(2026, 3, 3)).collect()
+    }
+    assert snap["PROF"].previous_close == 8.0 and snap["PROF"].current_price == 12.0
+    assert snap["PROF"].day_change_percent == 50.0 and snap["PROF"].company_name == "Prof Corp"
+    assert snap["PRIOR"].previous_close == 10.0 and snap["PRIOR"].company_name == "Prior Inc"
+    assert snap["ONE"].previous_close == 5.0 and snap["ONE"].day_change == 0.0 and snap["ONE"].company_name == "ONE"
+    assert snap["ZERO"].day_change_percent == 0.0 and snap["ZERO"].currency == "EUR"
+    assert snap["PRIOR"].currency == "USD" and snap["PROF"].bar_date == dt.datetime(2026, 3, 3)
