@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm import quality_rules
 from marketpulse.llm.personal_data import PROVEN, count_of_kind, find_personal_data, span_text
+from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -32,3 +33,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_text(proven), 256).alias("base_sha256"),
         span_text(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are copies or near copies of one another?"""
+    groups = near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
