@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm import quality_rules
+from marketpulse.llm.mixing import mix_sources
 from marketpulse.llm.personal_data import PROVEN, count_of_kind, find_personal_data, span_text
 from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.sources.tables import read_table
@@ -39,3 +40,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies or near copies of one another?"""
     groups = near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources at their target weights?"""
+    laid, pieces = mix_sources(read_table(spark, data_dir, DOCUMENTS))
+    taken = pieces.groupBy("id").agg(F.sum("length").alias("taken"))
+    return laid.join(taken, "id", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
