@@ -5,16 +5,27 @@ Every job is ``job(spark, data_dir) -> DataFrame`` and covers the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm import quality_rules
 from marketpulse.llm.mixing import mix_sources
+from marketpulse.llm.packing import pack_examples
 from marketpulse.llm.personal_data import PROVEN, count_of_kind, find_personal_data, span_text
 from marketpulse.llm.simhash import near_duplicate_groups
+from marketpulse.llm.tokens import token_counts
 from marketpulse.sources.tables import read_table
 
 DOCUMENTS = "documents"
+#: A text with more tokens does not fit the context of the model.
+CONTEXT_TOKENS = 1024
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +60,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return laid.join(taken, "id", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens does each document have, and does it fit the context?"""
+    counts = token_counts(read_table(spark, data_dir, DOCUMENTS), tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which part of which document stands where in the training sequences?"""
+    packed = pack_examples(read_table(spark, data_dir, DOCUMENTS), tokenizer_file("word_bpe_49k.json"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
