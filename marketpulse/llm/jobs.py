@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm import quality_rules
+from marketpulse.llm.digests import compare_with_edits
 from marketpulse.llm.mixing import mix_sources
 from marketpulse.llm.packing import pack_examples
 from marketpulse.llm.personal_data import PROVEN, count_of_kind, find_personal_data, span_text
@@ -72,3 +73,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which part of which document stands where in the training sequences?"""
     packed = pack_examples(read_table(spark, data_dir, DOCUMENTS), tokenizer_file("word_bpe_49k.json"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do digests tell an edited copy of a document from another document?"""
+    return compare_with_edits(read_table(spark, data_dir, DOCUMENTS))
