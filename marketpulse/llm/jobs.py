@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm import quality_rules
 from marketpulse.llm.digests import compare_with_edits
+from marketpulse.llm.license_scan import find_licenses
 from marketpulse.llm.mixing import mix_sources
 from marketpulse.llm.packing import pack_examples
 from marketpulse.llm.personal_data import PROVEN, count_of_kind, find_personal_data, span_text
@@ -23,6 +24,9 @@ DOCUMENTS = "documents"
 #: A text with more tokens does not fit the context of the model.
 CONTEXT_TOKENS = 1024
 
+#: The licences whose phrases are counted place by place.
+COUNTED_LICENSES = ("apache", "gpl", "mit")
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -78,3 +82,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do digests tell an edited copy of a document from another document?"""
     return compare_with_edits(read_table(spark, data_dir, DOCUMENTS))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences does each document name or quote, and where?"""
+    scanned = find_licenses(read_table(spark, data_dir, DOCUMENTS))
+    counted = F.filter("found", lambda s: s["is_phrase"] & s["label"].isin(*COUNTED_LICENSES))
+    starts = F.transform("counted", lambda s: s["start"].cast("long"))
+
+    def labels(spans: str):
+        return F.array_join(F.sort_array(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return scanned.withColumn("counted", counted).select(
+        "doc_id",
+        "n_words",
+        F.size("counted").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels("counted").alias("base_labels"),
+        labels("found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda s: s["coverage"])), F.lit(0.0)).alias("score"),
+    )

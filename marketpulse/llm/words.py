@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 2**64))
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -85,13 +86,17 @@ class Words:
         n = len(self.data)
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        powers = np.full(n + 1, _FACTOR)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * powers[:n], out=sums[1:])
-        # aligning every word to the end of the slice makes the value independent of its place
-        return mix((sums[self.ends] - sums[self.starts]) * powers[n - self.starts])
+        np.cumsum(_BYTE_VALUES[self.data] * _powers(_FACTOR, n), out=sums[1:])
+        # dividing by the power at its start makes a word's value independent of its place
+        return mix((sums[self.ends] - sums[self.starts]) * _powers(_INVERSE, n)[self.starts])
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """base ** 0 .. base ** (count - 1), modulo 2 ** 64."""
+    powers = np.full(count, base)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
 
 
 def mix(value: np.ndarray) -> np.ndarray:
