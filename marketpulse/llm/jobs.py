@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import quality_rules
+from marketpulse.llm import quality_model, quality_rules
 from marketpulse.llm.digests import compare_with_edits
 from marketpulse.llm.license_scan import find_licenses
 from marketpulse.llm.mixing import mix_sources
@@ -27,6 +27,9 @@ CONTEXT_TOKENS = 1024
 #: The licences whose phrases are counted place by place.
 COUNTED_LICENSES = ("apache", "gpl", "mit")
 
+#: Documents that score lower are taken as bad.
+MIN_QUALITY = 0.3
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -103,3 +106,14 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("found").alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda s: s["coverage"])), F.lit(0.0)).alias("score"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good is each document, by a model that has not seen the held-out fold?"""
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    held_out = F.coalesce(quality_model.fold() == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_model.train(docs.where(~held_out), labels)
+    return quality_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    )
