@@ -16,6 +16,7 @@ from marketpulse.llm.license_scan import find_licenses
 from marketpulse.llm.mixing import mix_sources
 from marketpulse.llm.packing import pack_examples
 from marketpulse.llm.personal_data import PROVEN, count_of_kind, find_personal_data, span_text
+from marketpulse.llm.repeated_text import remove_repeats
 from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.llm.tokens import token_counts
 from marketpulse.sources.tables import read_table
@@ -117,3 +118,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     )
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages that earlier documents have are gone?"""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return remove_repeats(docs, outputs={"kept_sha256": "sha2(kept_text, 256)"})
