@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from marketpulse.llm.jobs import tokenizer_file
 from marketpulse.llm.mixing import mixed_documents
 from marketpulse.llm.packing import pack_examples
-from marketpulse.llm.personal_data import find_personal_data, redact
-from marketpulse.llm.quality_rules import quality_verdicts
+from marketpulse.llm.personal_data import redact
+from marketpulse.llm.quality_rules import keep_good
 from marketpulse.llm.simhash import keep_one_per_group
 from marketpulse.session import new_store
 from marketpulse.sources.tables import read_table
@@ -27,7 +27,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules reject go."""
-    return quality_verdicts(docs).where("kept").select(*docs.columns)
+    return keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Personal data and secrets are replaced by the name of their kind."""
-    return _recounted(redact(find_personal_data(docs))).select(*docs.columns)
+    return _recounted(redact(docs))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sources are repeated or thinned until each has its target share of words."""
-    return _recounted(mixed_documents(docs)).select(*docs.columns)
+    return _recounted(mixed_documents(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

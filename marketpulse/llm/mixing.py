@@ -184,10 +184,11 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     taken = pieces.groupBy("id", "epoch").agg(
         F.sum("length").alias("taken"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces")
     )
-    plain = docs.where(F.col(text_col).isNotNull())
-    joined = plain.join(taken, plain[id_col] == taken["id"])
-    words = F.filter(F.split(text_col, WHITE_SPACE), lambda w: w != "")
+    whole = docs.where(F.col(text_col).isNotNull()).select(
+        F.struct("*").alias("_document"), F.col(id_col).alias("id"),
+        F.filter(F.split(text_col, WHITE_SPACE), lambda w: w != "").alias("_words"),
+    )
+    joined = whole.join(taken, "id")
     cut = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice("_words", p["start"] + 1, p["length"]))), " ")
-    joined = joined.withColumn("_words", words)
-    text = F.when(F.col("taken") == F.size("_words"), F.col(text_col)).otherwise(cut)
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    text = F.when(F.col("taken") == F.size("_words"), F.col("_document")[text_col]).otherwise(cut)
+    return joined.select(*[text.alias(c) if c == text_col else F.col("_document")[c].alias(c) for c in docs.columns])

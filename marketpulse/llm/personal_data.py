@@ -244,13 +244,13 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", classifier: Span
     return located.withColumn("spans", kept).drop("candidates")
 
 
-def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replace each span by its kind in angle brackets; where spans overlap, the first one names the gap.
+def redacted(text: str, spans: str = "spans") -> Column:
+    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first names the gap.
 
     Texts without spans stay as they are, nulls included.
     """
-    ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    text = F.col(text_col)
+    whole = F.col(text)
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     written = F.aggregate(
         ordered,
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
@@ -259,13 +259,22 @@ def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
             F.when(
                 s["start"] >= seen["at"],
                 F.concat(
-                    seen["out"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")
+                    seen["out"], F.substring(whole, seen["at"] + 1, s["start"] - seen["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")
                 ),
             ).otherwise(seen["out"]).alias("out"),
         ),
-        lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))),
+        lambda seen: F.concat(seen["out"], F.substring(whole, seen["at"] + 1, F.length(whole))),
     )
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, written).otherwise(text)).drop("spans")
+    return F.when(F.size(spans) > 0, written).otherwise(whole)
+
+
+def redact(docs: DataFrame, text_col: str = "text", classifier: SpanClassifier | None = None) -> DataFrame:
+    """The documents with their own columns and personal data taken out of the text."""
+    whole = docs.select(F.struct("*").alias("_document"), F.col(text_col).alias("_text"))
+    found = find_personal_data(whole, "_text", classifier)
+    return found.select(*[
+        redacted("_text").alias(c) if c == text_col else F.col("_document")[c].alias(c) for c in docs.columns
+    ])
 
 
 def span_text(spans: Column) -> Column:

@@ -146,3 +146,14 @@ def judge(measured: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS) ->
 def quality_verdicts(docs: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS, text_col: str = "text") -> DataFrame:
     """The documents with their measures, rule results and verdict."""
     return judge(measure(docs, text_col), thresholds)
+
+
+def keep_good(docs: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS, text_col: str = "text") -> DataFrame:
+    """The documents that pass, with their own columns.
+
+    The row number in the condition keeps the optimizer from moving the filter
+    below the measures, where it would repeat each of them many times over.
+    """
+    whole = docs.select(F.struct("*").alias("_document"), F.col(text_col).alias("_text"))
+    judged = quality_verdicts(whole, thresholds, "_text").withColumn("_row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select("_document.*")

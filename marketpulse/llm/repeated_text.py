@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpulse.llm.words import find_words, slices, utf8, windows
+from marketpulse.llm.words import find_words, mix, slices, utf8, windows
 from marketpulse.session import new_store
 
 WINDOW = 13
@@ -109,7 +109,9 @@ def _edges(docs: DataFrame, buckets: int) -> DataFrame:
             text = words.text_of[place]
             doc = part.column("doc").to_numpy(zero_copy_only=False)[text]
             at = place - words.first[text]
-            bucket = ((_anchors(hashes, words.first, place) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            # smallest values crowd near zero, so they are spread again before they are dealt out
+            anchors = mix(_anchors(hashes, words.first, place))
+            bucket = ((anchors >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             copies, homes = later_copies(edges, doc, at)
             known = joined_runs(doc[copies], at[copies], doc[homes], at[homes])
             fresh = np.ones(len(edges), bool)
