@@ -43,10 +43,10 @@ class Threshold(NamedTuple):
 
 #: Measures are columns that ``measure`` adds or SQL expressions on them.
 THRESHOLDS = (
-    Threshold("mean_word_length", "word_chars / n_words", 2.0, 20.0),
-    Threshold("symbol_ratio", "n_symbols / n_words", None, 0.1),
-    Threshold("stop_word_ratio", "n_stop_words / n_words", 0.02, None),
-    Threshold("duplicate_line_ratio", "n_dup_lines / n_lines", None, 0.5),
+    Threshold("mean_word_length", "try_divide(word_chars, n_words)", 2.0, 20.0),
+    Threshold("symbol_ratio", "try_divide(n_symbols, n_words)", None, 0.1),
+    Threshold("stop_word_ratio", "try_divide(n_stop_words, n_words)", 0.02, None),
+    Threshold("duplicate_line_ratio", "try_divide(n_dup_lines, n_lines)", None, 0.5),
 )
 
 
