@@ -323,11 +323,13 @@ def latest_recommendation(actions: DataFrame, watchlist: DataFrame, symbols: Seq
 
 
 BAR_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "adj_close", "volume")
+# Copies of a bar are compared by their close first.
+BAR_PRIORITY = ("close_price", *[c for c in BAR_COLUMNS if c != "close_price"])
 
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """One bar per symbol and bar_date; of a bar delivered twice, the one with the greater close."""
-    kept = bars.groupBy("symbol", "bar_date").agg(F.max(F.struct(*BAR_COLUMNS)).alias("bar"))
+    kept = bars.groupBy("symbol", "bar_date").agg(F.max(F.struct(*BAR_PRIORITY)).alias("bar"))
     return kept.select("symbol", "bar_date", *[f"bar.{c}" for c in BAR_COLUMNS])
 
 

@@ -41,8 +41,8 @@ def ingest_listing_responses(spark: SparkSession, data_dir: str, store: str | No
     """
     store = store_for(spark, "ingest_listing_responses", store)
     responses = read_table(spark, data_dir, LISTING_RESPONSES)
-    write_days(payloads.unparseable_bodies(responses), store, "unparseable_responses")
-    return write_and_read_days(payloads.ingest_listing_responses(responses), store, "raw_listings")
+    write_days(payloads.unparseable_bodies(responses), store, "unparseable_responses", processed=responses)
+    return write_and_read_days(payloads.ingest_listing_responses(responses), store, "raw_listings", responses)
 
 
 QUOTE_STATUS_COLUMNS = ("record_id", "partition_date", "stored", "reject_reason")
@@ -54,8 +54,8 @@ def ingest_quotes(spark: SparkSession, data_dir: str, store: str | None = None)
     fitted = conform.conform_quotes(validation.distinct_quotes(read_table(spark, data_dir, QUOTES)))
     kept = fitted.where(F.col("stored")).drop("stored", "reject_reason")
     rejects = fitted.where(~F.col("stored")).drop("stored")
-    write_days(kept, store, "raw_stock_data")
-    write_days(rejects, store, "quote_rejects")
+    write_days(kept, store, "raw_stock_data", processed=fitted)
+    write_days(rejects, store, "quote_rejects", processed=fitted)
     back_kept = read_stored(spark, store, "raw_stock_data", kept).select(
         "record_id", DAY, F.lit(True).alias("stored"), F.lit(None).cast("string").alias("reject_reason")
     )
@@ -82,8 +82,8 @@ def conform_listings(spark: SparkSession, data_dir: str, store: str | None = Non
         F.col("stored_currency").alias("currency"),
         DAY,
     )
-    write_days(view.where(F.col("stored")), store, "listings")
-    write_days(view.where(~F.col("stored")), store, "listing_rejects")
+    write_days(view.where(F.col("stored")), store, "listings", processed=view)
+    write_days(view.where(~F.col("stored")), store, "listing_rejects", processed=view)
     back = read_stored(spark, store, "listings", view).unionByName(read_stored(spark, store, "listing_rejects", view))
     return back.select(*CONFORMED_LISTING_COLUMNS)
 
@@ -97,10 +97,10 @@ def _validate(
     warn_low_scores(stored_metrics)
     raw_columns = [c for c in checked.columns if not c.startswith("_check_") and c != validation.BLOCKED]
     valid = checked.where(~F.col(validation.BLOCKED)).select(*raw_columns)
-    write_days(validation.with_day_score(valid, stored_metrics), store, valid_table)
+    write_days(validation.with_day_score(valid, stored_metrics), store, valid_table, processed=checked)
     quarantine = validation.quarantine_rows(checked, rules).select(*raw_columns, "blocking_rules", "issue_count")
-    write_days(quarantine, store, quarantine_table)
-    write_days(validation.issue_rows(checked, rules, with_details=True), store, issues_table)
+    write_days(quarantine, store, quarantine_table, processed=checked)
+    write_days(validation.issue_rows(checked, rules, with_details=True), store, issues_table, processed=checked)
     return validation.with_day_score(valid, stored_metrics)
 
 
@@ -250,11 +250,12 @@ def _write_day_tables(spark, raw, distinct, checked_l, checked_q, watchlist, sto
         raw_columns = [c for c in checked.columns if not c.startswith("_check_") and c != validation.BLOCKED]
         valid = checked.where(~F.col(validation.BLOCKED)).select(*raw_columns)
         day_scores = stored_metrics.where(F.col("source") == source)
-        write_days(validation.with_day_score(valid, day_scores), store, valid_table)
+        write_days(validation.with_day_score(valid, day_scores), store, valid_table, processed=checked)
         write_days(
             validation.quarantine_rows(checked, rules).select(*raw_columns, "blocking_rules", "issue_count"),
             store,
             quarantine_table,
+            processed=checked,
         )
     write_days(market.market_summary(distinct, watchlist), store, "market_summary")
     write_days(stored_daily_summary(checked_l, checked_q, stored_metrics), store, "daily_summaries")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,35 @@ def table_location(store: str, table: str) -> str:
     return f"{store}/{table}"
 
 
-def write_days(df: DataFrame, store: str, table: str, partition: str = DAY) -> None:
-    """Replace the days present in ``df`` in the stored table.
+def _empty_days(df: DataFrame, store: str, table: str, partition: str, processed: DataFrame) -> None:
+    """Overwrite stored days that were processed again but have no rows any more with an empty one.
+
+    Day lists are bounded by the calendar.
+    """
+    location = table_location(store, table)
+    try:
+        stored = df.sparkSession.read.schema(df.schema).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    days = stored.select(partition).distinct().join(processed.select(partition).distinct(), partition, "left_semi")
+    for (day,) in days.join(df.select(partition).distinct(), partition, "left_anti").collect():
+        df.sparkSession.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(f"{location}/{partition}={day}")
+
+
+def write_days(df: DataFrame, store: str, table: str, partition: str = DAY, processed: DataFrame | None = None) -> None:
+    """Replace the days present in ``df``, and all days of ``processed``, in the stored table.
+
+    ``processed`` holds the input rows: a day of it that gives no row for this
+    table keeps none from an earlier run.
 
     A rebalance on the day column clusters each day's rows into few files,
     while adaptive execution still splits a day that holds a large share of
     the rows across several tasks.
     """
+    if processed is not None:
+        _empty_days(df, store, table, partition, processed)
     (
         df.hint("rebalance", partition)
         .write.mode("overwrite")
@@ -55,8 +78,8 @@ def read_stored(spark: SparkSession, store: str, table: str, like: DataFrame) ->
     return spark.read.schema(like.schema).parquet(table_location(store, table)).select(*like.columns)
 
 
-def write_and_read_days(df: DataFrame, store: str, table: str) -> DataFrame:
-    write_days(df, store, table)
+def write_and_read_days(df: DataFrame, store: str, table: str, processed: DataFrame | None = None) -> DataFrame:
+    write_days(df, store, table, processed=processed)
     return read_stored(df.sparkSession, store, table, df)
 
 
