@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from marketpulse.session import checkpoint_root
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]++"
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 256
@@ -36,9 +37,7 @@ ROUNDS = 16
 
 def size_in_words(text: Column) -> Column:
     """Number of runs without ASCII white space."""
-    pieces = F.split(F.coalesce(text, F.lit("")), WHITE_SPACE)
-    blank_ends = (F.element_at(pieces, 1) == "").cast("int") + (F.element_at(pieces, -1) == "").cast("int")
-    return F.when(F.size(pieces) == 1, (pieces[0] != "").cast("int")).otherwise(F.size(pieces) - blank_ends).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
 def source_targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ...] = WEIGHTS) -> dict[str | None, float]:
