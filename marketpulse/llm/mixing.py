@@ -72,7 +72,8 @@ def _permuted(value: Column, count: Column, seed: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(seed, i), count) - x, count)
         return F.when(F.xxhash64(seed, i, F.greatest(x, partner)) % 2 == 0, partner).otherwise(x)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), value.cast("long"), swap)
+    # never null, so that joins on it add no null check, which would work it out a second time
+    return F.coalesce(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), value.cast("long"), swap), F.lit(0))
 
 
 def lay_out(docs: DataFrame, id_col: str, chunks: int) -> DataFrame:
