@@ -136,7 +136,7 @@ def required(field: str) -> list[Rule]:
             return v.isNull() | is_blank(v)
         return v.isNull()
 
-    return [Rule(field, "required", CRITICAL, fails, _text(f"Required field '{field}' is missing or empty"))]
+    return [Rule(field, "required", CRITICAL, fails, _text(f"{field} has no value"))]
 
 
 def string_length(field: str, low: int, high: int) -> list[Rule]:
@@ -153,11 +153,11 @@ def string_length(field: str, low: int, high: int) -> list[Rule]:
 
     def message(df: DataFrame) -> Column:
         return F.format_string(
-            f"Field '{field}' length (%d) outside range {low}-{high}", F.length(F.col(field))
+            f"{field} has %d characters, allowed are {low} to {high}", F.length(F.col(field))
         )
 
     return [
-        Rule(field, "string_type", ERROR, wrong_type, _text(f"Field '{field}' should be a string")),
+        Rule(field, "string_type", ERROR, wrong_type, _text(f"{field} is not text")),
         Rule(field, "string_length", WARNING, fails, message),
     ]
 
@@ -177,13 +177,13 @@ def alphanumeric(field: str) -> list[Rule]:
         "alphanumeric",
         WARNING,
         lambda c: ~c.rlike("^[A-Za-z0-9_-]+\\z"),
-        _text(f"Field '{field}' should contain only alphanumeric characters, hyphens, and underscores"),
+        _text(f"{field} has characters other than letters, digits, '-' and '_'"),
     )
 
 
 def no_html(field: str) -> list[Rule]:
     return _string_pattern(
-        field, "no_html", WARNING, lambda c: c.rlike("<[^>]+>"), _text(f"Field '{field}' contains HTML tags")
+        field, "no_html", WARNING, lambda c: c.rlike("<[^>]+>"), _text(f"{field} has markup in it")
     )
 
 
@@ -193,7 +193,7 @@ def stock_symbol(field: str) -> list[Rule]:
         "stock_symbol",
         WARNING,
         lambda c: ~c.rlike("^[A-Z]{1,5}\\z"),
-        lambda df: F.format_string("Stock symbol '%s' format may be invalid", F.col(field)),
+        lambda df: F.format_string("'%s' does not look like a ticker symbol", F.col(field)),
     )
 
 
@@ -202,8 +202,8 @@ def positive_number(field: str) -> list[Rule]:
         return _as_number(df, field) <= 0
 
     return [
-        Rule(field, "numeric_type", ERROR, lambda df: _not_numeric(df, field), _text(f"Field '{field}' must be a valid number")),
-        Rule(field, "positive_number", ERROR, fails, _text(f"Field '{field}' must be a positive number")),
+        Rule(field, "numeric_type", ERROR, lambda df: _not_numeric(df, field), _text(f"{field} cannot be read as a number")),
+        Rule(field, "positive_number", ERROR, fails, _text(f"{field} is zero or less")),
     ]
 
 
@@ -216,8 +216,8 @@ def reasonable_price(field: str) -> list[Rule]:
         x = _as_number(df, field)
         amount = F.format_number(x, 2)
         return F.when(
-            x > MAX_REASONABLE_PRICE, F.concat(F.lit("Price $"), amount, F.lit(" seems unusually high"))
-        ).otherwise(F.concat(F.lit("Price $"), F.regexp_replace(amount, ",", ""), F.lit(" seems unusually low")))
+            x > MAX_REASONABLE_PRICE, F.concat(F.lit("A price of "), amount, F.lit(" is too high to be likely"))
+        ).otherwise(F.concat(F.lit("A price of "), F.regexp_replace(amount, ",", ""), F.lit(" is too low to be likely")))
 
     return [Rule(field, "reasonable_price", WARNING, fails, message)]
 
@@ -234,7 +234,7 @@ def currency_code(field: str) -> list[Rule]:
             "currency_code",
             WARNING,
             fails,
-            lambda df: F.concat(F.lit("Unknown currency code: "), F.col(field).cast("string")),
+            lambda df: F.concat(F.lit("No such currency is traded here: "), F.col(field).cast("string")),
         )
     ]
 
@@ -251,7 +251,7 @@ def known_category(field: str) -> list[Rule]:
             "known_category",
             INFO,
             fails,
-            lambda df: F.format_string("Category '%s' not in known categories list", F.col(field).cast("string")),
+            lambda df: F.format_string("'%s' is none of the categories collected", F.col(field).cast("string")),
         )
     ]
 
@@ -261,15 +261,15 @@ def reasonable_change(field: str) -> list[Rule]:
         return F.abs(_as_number(df, field)) > MAX_REASONABLE_CHANGE
 
     return [
-        Rule(field, "numeric_type", ERROR, lambda df: _not_numeric(df, field), _text(f"Field '{field}' must be a valid number")),
+        Rule(field, "numeric_type", ERROR, lambda df: _not_numeric(df, field), _text(f"{field} cannot be read as a number")),
         Rule(
             field,
             "reasonable_change",
             WARNING,
             fails,
             lambda df: F.concat(
-                F.lit("Daily change of "), F.regexp_replace(F.format_number(_as_number(df, field), 2), ",", ""),
-                F.lit("% seems extreme"),
+                F.lit("A move of "), F.regexp_replace(F.format_number(_as_number(df, field), 2), ",", ""),
+                F.lit("% in one day is beyond the usual range"),
             ),
         ),
     ]
@@ -300,8 +300,8 @@ def positive_integer(field: str) -> list[Rule]:
         return _value(df, field) <= -1
 
     return [
-        Rule(field, "integer_type", ERROR, not_integer, _text(f"Field '{field}' must be a valid integer")),
-        Rule(field, "positive_integer", ERROR, fails, _text(f"Field '{field}' must be a positive integer")),
+        Rule(field, "integer_type", ERROR, not_integer, _text(f"{field} cannot be read as a whole number")),
+        Rule(field, "positive_integer", ERROR, fails, _text(f"{field} is a whole number below zero")),
     ]
 
 
@@ -312,7 +312,7 @@ def _timestamp_type_rule(field: str) -> Rule:
             return F.lit(False)
         return F.col(field).isNotNull()
 
-    return Rule(field, "datetime_type", ERROR, wrong_type, _text(f"Field '{field}' must be a datetime object"))
+    return Rule(field, "datetime_type", ERROR, wrong_type, _text(f"{field} is not a time"))
 
 
 def _timestamp(df: DataFrame, field: str) -> Column:
@@ -334,10 +334,10 @@ def recent_timestamp(field: str, future_check: bool) -> list[Rule]:
 
     rules = [
         _timestamp_type_rule(field),
-        Rule(field, "recent_timestamp", WARNING, too_old, _text("Timestamp is more than 24 hours old")),
+        Rule(field, "recent_timestamp", WARNING, too_old, _text("Collected over a day before the run")),
     ]
     if future_check:
-        rules.append(Rule(field, "future_timestamp", WARNING, in_future, _text("Timestamp is in the future")))
+        rules.append(Rule(field, "future_timestamp", WARNING, in_future, _text("Collected after the run")))
     return rules
 
 

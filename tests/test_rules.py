@@ -22,8 +22,8 @@ QUOTE = (
 
 
 def _listing(i, **kw):
-    row = dict(record_id=i, item_id="PROD123", title="iPhone 15 Pro", price=999.99, currency="USD",
-               category="Electronics", seller="TechStore", location="USA", collected_at=MIDNIGHT, partition_date=DAY)
+    row = dict(record_id=i, item_id="lamp-204", title="Brass desk lamp", price=64.5, currency="USD",
+               category="Electronics", seller="corner_shop", location="PT", collected_at=MIDNIGHT, partition_date=DAY)
     row.update(kw)
     return row
 
@@ -46,11 +46,10 @@ def _issues(spark, rows, schema, rules):
 
 
 def test_worked_example(spark):
-    # made-up listings: one clean, one with a script tag, bad id, negative price and unknown currency
+    # made-up listings: one clean, one with markup, no id, negative price and unknown currency
     rows = [
         _listing(0),
-        _listing(1, item_id="", title='Samsung Galaxy<script>alert("xss")</script>', price=-50.0, currency="XXX",
-                 seller="BadSeller", location="Unknown"),
+        _listing(1, item_id="", title="Garden <b>chair</b>", price=-7.25, currency="QQQ"),
     ]
     issues, checked = _issues(spark, rows, LISTING, LISTING_RULES)
     assert issues[0] == []
