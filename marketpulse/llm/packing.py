@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.llm.tokens import WordEncoder
+from marketpulse.llm.tokens import word_encoder
 from marketpulse.llm.words import slices
 
 
@@ -116,7 +116,7 @@ def pack_examples(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         base = TaskContext.get().partitionId() << 40
         held: list[tuple] = []  # id, tokens, first token not yet placed, prompt length

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.words import slices
 
-#: Pieces remembered per generation; two generations are held.
-REMEMBERED = 150_000
+#: Pieces remembered per generation; two generations are held, about 200 bytes a piece.
+REMEMBERED = 400_000
 #: Pieces handed to the library at once.
 BATCH_PIECES = 4096
 #: White space next to a space, or at an end: the tokens there depend on more than the next word.
@@ -75,6 +76,13 @@ def _split_around_spaces(text: str) -> list[str]:
     return re.split(r"(?<=\S)(?= \S)", text)
 
 
+@lru_cache(maxsize=2)
+def piece_lengths(path: str) -> Memory:
+    """Token counts of pieces; a Python worker keeps them for its next tasks."""
+    tokenizer = load(path)
+    return Memory(lambda parts: [len(e) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+
+
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_tokens) of every text, without added special tokens.
 
@@ -83,8 +91,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(tokenizer_path)
-        memory = Memory(lambda parts: [len(e) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        memory = piece_lengths(tokenizer_path)
         for part in slices(batches, "text"):
             texts = [t or "" for t in part.column("text").to_pylist()]
             cut = [split_safely(t) for t in texts]
@@ -137,3 +144,9 @@ class WordEncoder:
                 cut.append(self._LETTER_END.sub(b" ", (text or "").encode().translate(self._SPACES).lower()).split())
         known = self.memory.learn({piece for pieces in cut if isinstance(pieces, list) for piece in pieces})
         return [p if isinstance(p, bytes) else b"".join(map(known.__getitem__, p)) for p in cut]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a file; a Python worker keeps it, and what it remembers, for its next tasks."""
+    return WordEncoder(path)
