@@ -221,7 +221,7 @@ def category_terms(search_terms: DataFrame, categories: Sequence[str], products_
     """
     spark = search_terms.sparkSession
     chosen = spark.createDataFrame([(c,) for c in categories], "category string")
-    terms = search_terms.join(F.broadcast(chosen), "category", "left_semi")
+    terms = search_terms.join(chosen, "category", "left_semi")
     with_default = chosen.join(terms, "category", "left").select(
         "category",
         F.coalesce("term", F.lit(DEFAULT_TERM)).alias("term"),
@@ -241,7 +241,7 @@ def category_sample(
 ) -> DataFrame:
     """Per category and term, the search result with the term as keywords and the term's quota.
 
-    One join of the listings to the (broadcast, caller-sized) term list on the
+    One join of the listings to the caller-sized term list on the
     category code, then a per-(category, term) top-k; a listing may appear
     under several terms.
     """
@@ -252,7 +252,7 @@ def category_sample(
     candidates = valid.where(condition_code("condition") == F.lit(code_of_condition(condition))).select(
         "record_id", "title", "collected_at", category_code("category").alias("code")
     )
-    matched = candidates.join(F.broadcast(terms), "code").where(
+    matched = candidates.join(terms, "code").where(
         _keywords_match(F.col("title"), F.filter("words", lambda w: F.length(w) > 0))
     )
     order = Window.partitionBy("category", "term").orderBy(F.desc("collected_at"), F.desc("record_id"))

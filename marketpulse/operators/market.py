@@ -4,7 +4,7 @@ price bars.
 
 Quote inputs are the landed quote rows (copies removed where a job says so);
 bar inputs are daily OHLC bars.  Lookups that are configuration-sized
-(watchlist, chosen symbols) are broadcast; everything else is grouped or
+(watchlist, chosen symbols) are broadcast by Spark if small enough; everything else is grouped or
 joined by key.
 """
 
@@ -90,10 +90,10 @@ def market_summary(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     top gainer, biggest loser, most active symbol and volume.
 
     Nulls never win; ties go to the smallest record_id.  The watchlist is a
-    configuration-sized table and is broadcast.
+    configuration-sized table, which Spark broadcasts if it is small.
     """
     segments = watchlist.select("symbol", F.col("segment").alias("_segment"))
-    q = clean_quotes(quotes).join(F.broadcast(segments), "symbol", "left")
+    q = clean_quotes(quotes).join(segments, "symbol", "left")
     change = F.col("day_change_percent")
     by_change_up = F.when(change.isNotNull(), F.struct(change, -F.col("record_id")))
     by_change_down = F.when(change.isNotNull(), F.struct(change, F.col("record_id")))
@@ -205,7 +205,7 @@ def _named(df: DataFrame, profiles: DataFrame, watchlist: DataFrame) -> DataFram
     """Add company_name: the watchlist name, else the profile's longName, else the symbol."""
     w = watchlist.select("symbol", F.col("company_name").alias("_watch_name"))
     p = profiles.select("symbol", F.col("longName").alias("_long_name"))
-    named = df.join(F.broadcast(w), "symbol", "left").join(p, "symbol", "left")
+    named = df.join(w, "symbol", "left").join(p, "symbol", "left")
     return named.withColumn("company_name", F.coalesce("_watch_name", "_long_name", "symbol")).drop(
         "_watch_name", "_long_name"
     )
@@ -276,7 +276,7 @@ def financial_metrics(profiles: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     sections = [F.struct(*[field(src, out) for out, src in fields]).alias(section) for section, fields in FINANCIAL_SECTIONS]
     w = watchlist.select("symbol", F.col("company_name").alias("_watch_name"))
-    named = profiles.join(F.broadcast(w), "symbol", "left")
+    named = profiles.join(w, "symbol", "left")
     return named.select(
         "symbol", F.coalesce("_watch_name", "longName", "symbol").alias("company_name"), *sections
     )
@@ -294,7 +294,7 @@ def earnings_calendar(
 ) -> DataFrame:
     """Each chosen symbol's earliest earnings entry with its estimates and company name."""
     chosen = chosen_symbols(estimates.sparkSession, symbols, watchlist)
-    e = estimates.join(F.broadcast(chosen), "symbol", "left_semi")
+    e = estimates.join(chosen, "symbol", "left_semi")
     order = Window.partitionBy("symbol").orderBy(
         F.asc("earnings_date"), F.desc_nulls_last("eps_estimate"), F.desc_nulls_last("revenue_estimate")
     )
@@ -307,7 +307,7 @@ def earnings_calendar(
 def latest_recommendation(actions: DataFrame, watchlist: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
     """Each chosen symbol's most recent analyst action, with defaults for missing text."""
     chosen = chosen_symbols(actions.sparkSession, symbols, watchlist)
-    a = actions.join(F.broadcast(chosen), "symbol", "left_semi")
+    a = actions.join(chosen, "symbol", "left_semi")
     order = Window.partitionBy("symbol").orderBy(
         F.desc("action_date"), F.asc_nulls_last("firm"), F.asc_nulls_last("to_grade")
     )

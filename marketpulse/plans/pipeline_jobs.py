@@ -393,7 +393,7 @@ def market_data_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     watchlist = read_table(spark, data_dir, WATCHLIST)
     tracked = watchlist.select("symbol")
-    snapshot = market_jobs.quote_snapshot(spark, data_dir).join(F.broadcast(tracked), "symbol", "left_semi")
+    snapshot = market_jobs.quote_snapshot(spark, data_dir).join(tracked, "symbol", "left_semi")
     summary = market_jobs.market_summary(spark, data_dir)
     earnings = market_jobs.earnings_calendar(spark, data_dir)
     advice = market_jobs.latest_recommendation(spark, data_dir)

@@ -17,7 +17,7 @@ def scan_price_bars(bars: DataFrame, symbols: DataFrame, period: str, as_of: dt.
     """Bars of the given symbols with ``start <= bar_date <= as_of``.
 
     The period bounds become literal filters, so they reach the Parquet scan;
-    the symbol list is a caller-sized table and is broadcast into a semi join.
+    the symbol list is a caller-sized table, matched by a semi join.
     Bars delivered twice are all returned.
     """
     start = period_start(period, as_of)
@@ -25,4 +25,4 @@ def scan_price_bars(bars: DataFrame, symbols: DataFrame, period: str, as_of: dt.
     if start is not None:
         window = window & (F.col("bar_date") >= ntz_literal(start))
     chosen = symbols.select("symbol").distinct()
-    return bars.where(window).join(F.broadcast(chosen), "symbol", "left_semi").select(*BAR_OUTPUT)
+    return bars.where(window).join(chosen, "symbol", "left_semi").select(*BAR_OUTPUT)
