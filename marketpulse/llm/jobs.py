@@ -65,8 +65,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the sources at their target weights?"""
     laid, pieces = mix_sources(read_table(spark, data_dir, DOCUMENTS))
-    taken = pieces.groupBy("id").agg(F.sum("length").alias("taken"))
-    return laid.join(taken, "id", "left").select(
+    taken = pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+    return laid.join(taken, "row", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 

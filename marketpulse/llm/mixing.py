@@ -13,8 +13,8 @@ within chunks of documents and then over the chunks, so a source of any size is
 spread over many tasks.
 
 Null texts have size 0 and are never taken.  Null is a source of its own and
-comes last.  Documents must have an id; repeated ids are laid out side by side.
-An empty table gives an empty mix.
+comes last.  Every row counts as a document of its own, also when its id is null
+or stands on other rows as well.  An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpulse.llm.row_keys import with_row_keys
 from marketpulse.session import checkpoint_root
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -79,10 +80,12 @@ def _permuted(value: Column, count: Column, seed: Column) -> Column:
 def lay_out(docs: DataFrame, id_col: str, chunks: int) -> DataFrame:
     """Add ``source_size`` and ``at``, the words of the source before the document.
 
-    Expects ``size`` and ``source``.  Documents are dealt to chunks by a hash
-    of their id, so a chunk's order does not depend on how the table is stored.
+    Expects ``row``, ``size`` and ``source``.  Documents are dealt to chunks by a
+    hash of their id, so a chunk's order does not depend on how the table is
+    stored.  Those without an id are dealt by their row.
     """
-    placed = docs.withColumn("chunk", F.pmod(F.xxhash64(id_col), F.lit(chunks)))
+    dealt_by = F.when(F.col(id_col).isNull(), F.xxhash64("row")).otherwise(F.xxhash64(id_col))
+    placed = docs.withColumn("chunk", F.pmod(dealt_by, F.lit(chunks)))
     totals = placed.groupBy("source", "chunk").agg(F.sum("size").alias("chunk_size"))
     over_chunks = Window.partitionBy("source").orderBy("chunk")
     totals = totals.select(
@@ -91,7 +94,7 @@ def lay_out(docs: DataFrame, id_col: str, chunks: int) -> DataFrame:
         (F.sum("chunk_size").over(over_chunks) - F.col("chunk_size")).alias("chunk_at"),
         F.sum("chunk_size").over(Window.partitionBy("source")).alias("source_size"),
     )
-    within = Window.partitionBy("source", "chunk").orderBy(id_col, "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "chunk").orderBy(id_col, "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("before", F.sum("size").over(within) - F.col("size"))
     return (
         placed.join(totals, placed["source"].eqNullSafe(totals["s"]) & (placed["chunk"] == totals["c"]))
@@ -143,17 +146,20 @@ def mix_sources(
     weights: tuple[float, ...] = WEIGHTS,
     block_words: int = BLOCK_WORDS,
     seed: int = 17,
+    row_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The laid-out documents and the pieces of them that the mix takes.
 
-    Documents: id, source, size, source_size, target, at.  Pieces: id, shard,
-    epoch (pass over the source), start and length in words of the document.
-    Per source, what reaches the driver is its size.
+    Documents: row, id, source, size, source_size, target, at.  Pieces: row, id,
+    shard, epoch (pass over the source), start and length in words of the
+    document.  ``row`` tells documents apart whose ids do not; it is taken from
+    ``row_col`` or else given here.  Per source, what reaches the driver is its size.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     sized = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), size_in_words(F.col(text_col)).alias("size")
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), size_in_words(F.col(text_col)).alias("size"),
     ).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     plan = _plan([(r["source"], r["size"]) for r in totals], weights, block_words)
@@ -166,29 +172,33 @@ def mix_sources(
     slots = sum(row[6] for row in plan)
     drawn = draw_blocks(sources.drop("size", "target", "name"), slots, seed)
     first, last = F.floor(F.col("at") / block_words), F.floor((F.col("at") + F.col("size") - 1) / block_words)
-    parts = laid.where(F.col("size") > 0).select("id", "number", "at", "size", F.explode(F.sequence(first, last)).alias("block"))
+    parts = laid.where(F.col("size") > 0).select("row", "id", "number", "at", "size", F.explode(F.sequence(first, last)).alias("block"))
     start = F.greatest(F.col("at"), F.col("block") * block_words)
     end = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block_words)
-    parts = parts.select("id", "number", "block", (start - F.col("at")).alias("start"), (end - start).alias("length"))
-    return laid, parts.join(drawn, ["number", "block"]).select("id", "shard", "epoch", "start", "length")
+    parts = parts.select("row", "id", "number", "block", (start - F.col("at")).alias("start"), (end - start).alias("length"))
+    return laid, parts.join(drawn, ["number", "block"]).select("row", "id", "shard", "epoch", "start", "length")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
+) -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
     A document that one pass takes as a whole keeps its text as it is; of others
     the row holds the words taken, joined by single spaces.  A document taken in
     several passes is repeated.
     """
-    laid, pieces = mix_sources(docs, id_col, text_col, **options)
-    taken = pieces.groupBy("id", "epoch").agg(
+    keyed = with_row_keys(docs)
+    document = F.col("document")
+    read = keyed.select("row", document[id_col].alias("id"), document[text_col].alias("text"), document[source_col].alias("source"))
+    _, pieces = mix_sources(read, "id", "text", "source", row_col="row", **options)
+    taken = pieces.groupBy("row", "epoch").agg(
         F.sum("length").alias("taken"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces")
     )
-    whole = docs.where(F.col(text_col).isNotNull()).select(
-        F.struct("*").alias("_document"), F.col(id_col).alias("id"),
-        F.filter(F.split(text_col, WHITE_SPACE), lambda w: w != "").alias("_words"),
+    whole = keyed.where(document[text_col].isNotNull()).select(
+        "document", "row", F.filter(F.split(document[text_col], WHITE_SPACE), lambda w: w != "").alias("words")
     )
-    joined = whole.join(taken, "id")
-    cut = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice("_words", p["start"] + 1, p["length"]))), " ")
-    text = F.when(F.col("taken") == F.size("_words"), F.col("_document")[text_col]).otherwise(cut)
-    return joined.select(*[text.alias(c) if c == text_col else F.col("_document")[c].alias(c) for c in docs.columns])
+    joined = whole.join(taken, "row")
+    cut = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice("words", p["start"] + 1, p["length"]))), " ")
+    text = F.when(F.col("taken") == F.size("words"), document[text_col]).otherwise(cut)
+    return joined.select(*[text.alias(c) if c == text_col else document[c].alias(c) for c in docs.columns])

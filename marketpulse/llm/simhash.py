@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.llm.row_keys import with_row_keys
 from marketpulse.llm.words import NOT_SPACE, Words, find_words, lower_ascii, slices, utf8
 from marketpulse.operators.components import connected_components
 from marketpulse.session import checkpoint_root
@@ -131,6 +132,15 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return candidates.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b").distinct()
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, first_id, component) of every distinct fingerprint; ``first_id`` is the smallest id that has it."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    groups = connected_components(near_fingerprints(distinct.select("fingerprint"), max_bits))
+    return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -146,18 +156,28 @@ def near_duplicate_groups(
     """
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    groups = connected_components(near_fingerprints(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
+    grouped = _components(prints, max_bits)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
-    """The documents that name their group; all copies and near copies of them go."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **limits)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+def keep_one_per_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """One row of each group, that with the smallest id; all copies and near copies of it go.
+
+    A null id counts as the greatest.  Of rows with equal ids the first stored one stays.
+    """
+    keyed = with_row_keys(docs)
+    key = F.col("document")[id_col]
+    ranked = keyed.select(
+        F.struct(key.isNull().alias("unnamed"), key.alias("id"), "row").alias("rank"), F.col("document")[text_col].alias("text")
+    )
+    prints = fingerprints(ranked, "rank", "text", shingle_words).checkpoint()
+    kept = _components(prints, max_bits).groupBy("component").agg(F.min("first_id").alias("first")).select("first.row")
+    return keyed.join(kept, "row", "left_semi").select("document.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -73,3 +73,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_store(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back."""
+    store = new_store(df.sparkSession, name)
+    df.write.parquet(store)
+    return df.sparkSession.read.schema(df.schema).parquet(store)

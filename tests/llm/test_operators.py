@@ -97,6 +97,27 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+@pytest.fixture(scope="module")
+def unsure_ids(spark):
+    """Two texts without an id, a row that is stored twice, and an id that two texts share."""
+    texts = [" ".join(f"{letter}{k}" for k in range(40)) for letter in "abcde"]
+    return list(zip([None, None, 7, 7, 8, 8], [*texts[:3], texts[2], *texts[3:]]))
+
+
+def test_one_row_stays_of_each_group_whatever_its_id(spark, unsure_ids):
+    copy_without_id = (None, unsure_ids[4][1])
+    docs = spark.createDataFrame([copy_without_id, *unsure_ids], "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted(set(unsure_ids), key=str)
+
+
+def test_rows_are_mixed_one_by_one_whatever_their_ids(spark, unsure_ids):
+    docs = spark.createDataFrame([(*r, "a") for r in unsure_ids], "doc_id long, text string, source string").repartition(3)
+    # a single source is taken once as a whole
+    mixed = [tuple(r) for r in mixing.mixed_documents(docs, block_words=16).collect()]
+    assert sorted(mixed, key=str) == sorted(((*r, "a") for r in unsure_ids), key=str)
+
+
 def test_token_counts_and_packing_equal_the_library(docs, rows, empty):
     from tokenizers import Tokenizer
 
