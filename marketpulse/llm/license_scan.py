@@ -10,8 +10,8 @@ themselves, not on their hashes.
 The templates are a fixed, small table and the only thing broadcast; of the
 documents' word pairs only those that match travel between tasks.
 
-Null and empty texts have no words and no licences.  Repeated rows with the
-same id are counted together as one document.
+Null and empty texts have no words and no licences.  Every row is scanned and
+returned on its own, also when its id is null or stands on other rows as well.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.license_texts import NOTICES, PHRASES
 from marketpulse.llm.words import Words, byte_class, find_words, lower_ascii, slices, utf8, windows
+from marketpulse.session import stored
 
 #: Words are runs of ASCII letters, digits and everything beyond ASCII.
 ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
@@ -60,8 +61,8 @@ def template_grams(spark: SparkSession, phrases: Mapping[str, str], notices: Map
 
 
 def word_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, n_words, text, starts, ends, hashes): the text in lower case, its words' byte ranges and pair hashes."""
-    names = ["id", "n_words", "text", "starts", "ends", "hashes"]
+    """(row, id, n_words, text, starts, ends, hashes): a number of the row, the text in lower case, its words' byte ranges and pair hashes."""
+    names = ["row", "id", "n_words", "text", "starts", "ends", "hashes"]
 
     def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values))
@@ -80,17 +81,17 @@ def word_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             )
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("id"), pa.array(words.counts), text.cast(pa.binary()),
+                    part.column("row"), part.column("id"), pa.array(words.counts), text.cast(pa.binary()),
                     lists((words.starts - base).astype(np.int32), words.counts),
                     lists((words.ends - base).astype(np.int32), words.counts), lists(marked, per_text + 1),
                 ],
                 names,
             )
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(
-        run, f"id {kind}, n_words bigint, text binary, starts array<int>, ends array<int>, hashes array<bigint>"
+        run, f"row bigint, id {kind}, n_words bigint, text binary, starts array<int>, ends array<int>, hashes array<bigint>"
     )
 
 
@@ -101,13 +102,13 @@ def find_licenses(
     phrases: Mapping[str, str] = PHRASES,
     notices: Mapping[str, str] = NOTICES,
 ) -> DataFrame:
-    """(id, n_words, found): each document's licence spans, in words, ends exclusive.
+    """(id, n_words, found): each row's licence spans, in words, ends exclusive.
 
     A span has template, label, is_phrase, start, end and coverage, the share
     of the template's word pairs found there.  Phrases count only as a whole.
     """
     templates = template_grams(docs.sparkSession, phrases, notices)
-    pairs = word_pairs(docs, id_col, text_col).select("id", "n_words", "text", "starts", "ends", F.posexplode("hashes").alias("at", "gram"))
+    pairs = word_pairs(docs, id_col, text_col).select("row", "id", "n_words", "text", "starts", "ends", F.posexplode("hashes").alias("at", "gram"))
     matched = pairs.join(F.broadcast(templates), "gram", "left").where((F.col("at") == 0) | F.col("template").isNotNull())
 
     def word(number):
@@ -117,10 +118,11 @@ def find_licenses(
     position = F.col("at") - 1
     same = (word(position) == F.col("first")) & (word(position + 1) == F.col("second"))
     votes = matched.select(
-        "id", "n_words", "template", "label", "is_phrase", "grams", position.alias("position"),
+        "row", "id", "n_words", "template", "label", "is_phrase", "grams", position.alias("position"),
         (position - F.col("place")).alias("diagonal"), F.when(F.col("template").isNotNull(), same).alias("same"),
     ).where((F.col("position") < 0) | F.col("same"))
-    diagonals = votes.groupBy("id", "template", "label", "is_phrase", "grams", "diagonal").agg(
+    # stored, so that a row keeps its number when a task is repeated
+    diagonals = stored(votes, "licence-votes").groupBy("row", "id", "template", "label", "is_phrase", "grams", "diagonal").agg(
         F.max("n_words").alias("n_words"), F.count("template").alias("votes"),
         F.min("position").alias("start"), (F.max("position") + GRAM).alias("end"),
     )
@@ -128,12 +130,12 @@ def find_licenses(
     # neighbouring diagonals of a notice form one span
     from pyspark.sql import Window
 
-    by_template = Window.partitionBy("id", "template").orderBy("diagonal")
+    by_template = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("is_phrase") | (F.col("diagonal") - F.lag("diagonal", 1, -(2**30)).over(by_template) > DIAGONAL_GAP)
     merged = (
         whole.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("new").over(by_template))
-        .groupBy("id", "template", "label", "is_phrase", "grams", "span")
+        .groupBy("row", "id", "template", "label", "is_phrase", "grams", "span")
         .agg(F.max("n_words").alias("n_words"), F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("coverage", F.least(F.col("votes") / F.col("grams"), F.lit(1.0)))
     )
@@ -141,4 +143,5 @@ def find_licenses(
         F.col("template").isNotNull() & (F.col("coverage") >= MIN_COVERAGE),
         F.struct("template", "label", "is_phrase", "start", "end", "coverage"),
     )
-    return merged.groupBy("id").agg(F.max("n_words").alias("n_words"), F.collect_list(span).alias("found")).withColumnRenamed("id", id_col)
+    found = merged.groupBy("row", "id").agg(F.max("n_words").alias("n_words"), F.collect_list(span).alias("found"))
+    return found.select(F.col("id").alias(id_col), "n_words", "found")

@@ -196,6 +196,14 @@ def test_licences(spark, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
+def test_licences_of_rows_that_share_an_id(spark):
+    rows = [(1, "the MIT license"), (1, "the MIT license"), (None, "under the MIT license"), (None, "nothing")]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    spans = [(r.doc_id, r.n_words, [(s.label, s.start, s.end) for s in r.found]) for r in found]
+    once = (1, 3, [("mit", 1, 3)])
+    assert sorted(spans, key=str) == sorted([once, once, (None, 4, [("mit", 2, 4)]), (None, 1, [])], key=str)
+
+
 def test_digests_follow_the_next_document(docs, rows, empty, monkeypatch):
     monkeypatch.setattr(digests, "RANGE_DOCUMENTS", 7)
     found = {r.doc_id: r for r in digests.compare_with_edits(docs).collect()}
