@@ -16,7 +16,8 @@ the document and at its home.
 3. The words at both places of each path are digested and compared.  Paths whose
    words differ, which takes a collision of hashes, are dropped.
 
-Null and empty texts have no words.  Of equal ids, neither counts as earlier.
+Null and empty texts have no words.  Texts are told apart by the row they are
+stored in; the id only says which is earlier.  Of equal ids, neither is.
 A null id counts as the greatest.  An empty table gives an empty result.
 """
 
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.words import find_words, mix, slices, utf8, windows
-from marketpulse.session import new_store
+from marketpulse.session import stored
 
 WINDOW = 13
 #: Length of the shorter runs that choose an edge's bucket; WINDOW - ANCHOR + 1 must be a power of two.
@@ -45,8 +46,8 @@ HASH_BYTES = 6
 _PATHS = ["doc", "start", "n", "home", "home_start"]
 
 
-def later_copies(edges: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that a smaller document has as well, and for each the place in the arrays of its home."""
+def later_copies(edges: np.ndarray, ids: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that a document with a smaller id has as well, and for each the place in the arrays of its home."""
     order = np.argsort(edges)
     same = edges[order[1:]] == edges[order[:-1]]
     if not same.any():
@@ -55,11 +56,11 @@ def later_copies(edges: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np
     repeated[1:] |= same
     repeated[:-1] |= same
     some = order[repeated]
-    some = some[np.lexsort((at[some], doc[some], edges[some]))]
+    some = some[np.lexsort((at[some], doc[some], ids[some], edges[some]))]
     first = np.ones(len(some), bool)
     first[1:] = edges[some[1:]] != edges[some[:-1]]
     home = some[np.maximum.accumulate(np.where(first, np.arange(len(some)), 0))]
-    later = doc[some] > doc[home]
+    later = ids[some] > ids[home]
     return some[later], home[later]
 
 
@@ -107,12 +108,12 @@ def _edges(docs: DataFrame, buckets: int) -> DataFrame:
             if not len(edges):
                 continue
             text = words.text_of[place]
-            doc = part.column("doc").to_numpy(zero_copy_only=False)[text]
+            doc, ids = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc", "id"))
             at = place - words.first[text]
             # smallest values crowd near zero, so they are spread again before they are dealt out
             anchors = mix(_anchors(hashes, words.first, place))
             bucket = ((anchors >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            copies, homes = later_copies(edges, doc, at)
+            copies, homes = later_copies(edges, ids, doc, at)
             known = joined_runs(doc[copies], at[copies], doc[homes], at[homes])
             fresh = np.ones(len(edges), bool)
             fresh[copies] = False
@@ -120,19 +121,20 @@ def _edges(docs: DataFrame, buckets: int) -> DataFrame:
             fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
             filled, begin = np.unique(bucket[fresh], return_index=True)
             short = edges.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-            rows: dict[str, list] = {name: [] for name in ("bucket", "n_edges", "edges", "docs", "places", "known")}
+            rows: dict[str, list] = {name: [] for name in ("bucket", "n_edges", "edges", "ids", "docs", "places", "known")}
             for k, (number, rows_of) in enumerate(zip(filled.tolist(), np.split(fresh, begin[1:]))):
                 rows["bucket"].append(number)
                 rows["n_edges"].append(len(rows_of))
                 rows["edges"].append(short[rows_of].tobytes())
+                rows["ids"].append(_pack(ids[rows_of]))
                 rows["docs"].append(_pack(doc[rows_of]))
                 rows["places"].append(_pack(at[rows_of]))
                 # settled paths travel with the part's first rows, dealt out evenly
                 rows["known"].append(np.stack([c[k :: len(filled)] for c in known]).astype("<i8").tobytes())
             yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
-    schema = pa.schema([("bucket", pa.int64()), ("n_edges", pa.int64()), *[(c, pa.binary()) for c in ("edges", "docs", "places", "known")]])
-    return docs.mapInArrow(run, "bucket bigint, n_edges bigint, edges binary, docs binary, places binary, known binary")
+    schema = pa.schema([("bucket", pa.int64()), ("n_edges", pa.int64()), *[(c, pa.binary()) for c in ("edges", "ids", "docs", "places", "known")]])
+    return docs.mapInArrow(run, "bucket bigint, n_edges bigint, edges binary, ids binary, docs binary, places binary, known binary")
 
 
 def _bucket_paths(table: pa.Table) -> pa.Table:
@@ -140,24 +142,22 @@ def _bucket_paths(table: pa.Table) -> pa.Table:
     counts = table.column("n_edges").to_pylist()
     edges = np.zeros((sum(counts), 8), np.uint8)
     edges[:, :HASH_BYTES] = np.frombuffer(b"".join(table.column("edges").to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
-    doc, at = (
-        np.concatenate([_unpack(x, n) for x, n in zip(table.column(c).to_pylist(), counts)]) for c in ("docs", "places")
+    ids, doc, at = (
+        np.concatenate([_unpack(x, n) for x, n in zip(table.column(c).to_pylist(), counts)]) for c in ("ids", "docs", "places")
     )
-    copies, homes = later_copies(edges.view(np.uint64).ravel(), doc, at)
+    copies, homes = later_copies(edges.view(np.uint64).ravel(), ids, doc, at)
     found = joined_runs(doc[copies], at[copies], doc[homes], at[homes])
     known = [np.frombuffer(x, "<i8").reshape(5, -1) for x in table.column("known").to_pylist()]
     return pa.table({name: np.concatenate([found[i], *[k[i] for k in known]]).astype(np.int64) for i, name in enumerate(_PATHS)})
 
 
 def repeated_paths(docs: DataFrame) -> DataFrame:
-    """(doc, start, n, home, home_start): every maximal path, ``n`` edges long.  ``docs`` has doc and text."""
+    """(doc, start, n, home, home_start): every maximal path, ``n`` edges long.  ``docs`` has doc, id and text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pieces = _edges(docs, max(1, -(-size // BUCKET_BYTES))).groupBy("bucket").applyInArrow(
         _bucket_paths, ", ".join(f"{c} bigint" for c in _PATHS)
     )
-    store = new_store(docs.sparkSession, "path-pieces")
-    pieces.write.parquet(store)
-    pieces = docs.sparkSession.read.schema(pieces.schema).parquet(store)
+    pieces = stored(pieces, "path-pieces")
     # pieces of one path follow each other on the same diagonal of the same pair of documents
     line = ["doc", "home", "shift"]
     pieces = pieces.select("doc", "home", (F.col("home_start") - F.col("start")).alias("shift"), "start", (F.col("start") + F.col("n")).alias("end"))
@@ -180,7 +180,7 @@ def _cut_and_digest(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             out: list[tuple] = []
-            for doc, text, wanted in zip(*(part.column(c).to_pylist() for c in ("doc", "text", "spans"))):
+            for doc, key, text, wanted in zip(*(part.column(c).to_pylist() for c in ("doc", "id", "text", "spans"))):
                 words = (text or "").encode().split()
                 kept = bytearray(b"\1") * len(words)
                 digests = []
@@ -190,25 +190,21 @@ def _cut_and_digest(docs: DataFrame, spans: DataFrame) -> DataFrame:
                     if span["own"]:
                         kept[start:end] = bytes(end - start)
                 left = b" ".join([w for w, k in zip(words, kept) if k]) if wanted else b" ".join(words)
-                out.append((doc, len(words), kept.count(0), left.decode(), digests))
+                out.append((doc, key, len(words), kept.count(0), left.decode(), digests))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
 
     digest_type = pa.list_(pa.struct([("start", pa.int64()), ("n", pa.int64()), ("digest", pa.binary())]))
     schema = pa.schema([
-        ("doc", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string()), ("digests", digest_type),
+        ("doc", pa.int64()), ("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string()),
+        ("digests", digest_type),
     ])
-    return docs.join(asked, "doc", "left").select("doc", "text", "spans").mapInArrow(
-        run, "doc bigint, n_words bigint, n_removed bigint, kept_text string, digests array<struct<start:bigint,n:bigint,digest:binary>>"
+    return docs.join(asked, "doc", "left").select("doc", "id", "text", "spans").mapInArrow(
+        run,
+        "doc bigint, id bigint, n_words bigint, n_removed bigint, kept_text string, "
+        "digests array<struct<start:bigint,n:bigint,digest:binary>>",
     )
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back."""
-    store = new_store(df.sparkSession, name)
-    df.write.parquet(store)
-    return df.sparkSession.read.schema(df.schema).parquet(store)
-
-
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", outputs: dict[str, str] | None = None
 ) -> DataFrame:
@@ -219,16 +215,23 @@ def remove_repeats(
     caller who needs only a digest or a length does not store all texts again.
     """
     outputs = outputs or {"kept_text": "kept_text"}
-    keyed = docs.select(F.coalesce(F.col(id_col), F.lit(LAST_ID)).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    paths = _stored(repeated_paths(keyed), "repeated-paths")
+    keyed = stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("doc"),
+            F.coalesce(F.col(id_col), F.lit(LAST_ID)).cast("long").alias("id"),
+            F.col(text_col).alias("text"),
+        ),
+        "numbered-texts",
+    )
+    paths = stored(repeated_paths(keyed), "repeated-paths")
     spans = (
         paths.select("doc", "start", "n", F.lit(True).alias("own"))
         .unionByName(paths.select(F.col("home").alias("doc"), F.col("home_start").alias("start"), "n", F.lit(False).alias("own")))
         .groupBy("doc", "start", "n")
         .agg(F.max("own").alias("own"))
     )
-    columns = ["doc", "n_words", "n_removed", *[F.expr(e).alias(name) for name, e in outputs.items()]]
-    cut = _stored(_cut_and_digest(keyed, spans).select(*columns, "digests"), "cut-texts")
+    columns = ["doc", "id", "n_words", "n_removed", *[F.expr(e).alias(name) for name, e in outputs.items()]]
+    cut = stored(_cut_and_digest(keyed, spans).select(*columns, "digests"), "cut-texts")
     digests = cut.select("doc", F.explode("digests").alias("d")).select("doc", "d.start", "d.n", "d.digest").distinct()
     at_home = digests.select(F.col("doc").alias("home"), F.col("start").alias("home_start"), "n", F.col("digest").alias("home_digest"))
     false_paths = (
@@ -243,5 +246,5 @@ def remove_repeats(
         true_spans = spans.where("own").join(false_paths, ["doc", "start", "n"], "left_anti")
         again = _cut_and_digest(keyed.join(wrong, "doc", "left_semi"), true_spans.join(wrong, "doc", "left_semi"))
         result = result.join(wrong, "doc", "left_anti").unionByName(again.select(*columns))
-    key = F.when(F.col("doc") != LAST_ID, F.col("doc"))
-    return result.select(key.alias(id_col), *[c for c in result.columns if c != "doc"])
+    key = F.when(F.col("id") != LAST_ID, F.col("id"))
+    return result.select(key.alias(id_col), *result.columns[2:])

@@ -81,6 +81,17 @@ def test_earlier_passages_are_removed(docs, rows, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_found_in_texts_that_share_an_id(spark):
+    passage = " ".join(f"p{k}" for k in range(20))
+    other = " ".join(f"q{k}" for k in range(20))
+    rows = [(1, passage), (None, f"{passage} end"), (None, f"{other} stop"), (5, f"start {passage}"), (5, other)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    left = [(1, passage), (None, "end"), (None, "stop"), (5, "start"), (5, other)]
+    assert sorted(((r.doc_id, r.kept_text) for r in found), key=str) == sorted(left, key=str)
+    lengths = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), outputs={"n": "length(kept_text)"})
+    assert sorted(r.n for r in lengths.collect()) == sorted(len(text) for _, text in left)
+
+
 def test_near_duplicate_groups(docs, rows, empty):
     found = {r.doc_id: r for r in simhash.near_duplicate_groups(docs).collect()}
     prints = {k: r.fingerprint & (2**64 - 1) for k, r in found.items()}
