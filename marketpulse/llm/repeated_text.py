@@ -10,7 +10,9 @@ the document and at its home.
    which neighbouring edges mostly share.  A bucket thus sees pieces of paths
    rather than single edges.  Edges that repeat within one part of the table are
    settled before the shuffle, so a passage that many documents share arrives
-   once per part and not once per document.
+   once per part and not once per document.  The edges across its ends differ
+   from document to document but go to the same few buckets; buckets are
+   therefore counted first, and large ones split by the edges' own hashes.
 2. Joins find the pieces without a predecessor and without a successor, which
    are the two ends of each path.
 3. The words at both places of each path are digested and compared.  Paths whose
@@ -39,6 +41,8 @@ WINDOW = 13
 ANCHOR = 6
 #: Text whose edges one bucket holds, on average.
 BUCKET_BYTES = 6 << 20
+#: A bucket with more than so many times the average number of edges is split.
+UNEVEN = 2
 PART_BYTES = 8 << 20
 LAST_ID = 2**63 - 1
 HASH_BYTES = 6
@@ -97,27 +101,59 @@ def _anchors(hashes: np.ndarray, first: np.ndarray, place: np.ndarray) -> np.nda
     return smallest[place]
 
 
+def _dealt(values: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """A place from 0 to ``places`` - 1 for each 64-bit value, by its upper half."""
+    return ((values >> np.uint64(32)) * np.asarray(places).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+
+
+def _part_edges(part: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, ...]:
+    """The part's edges with id, document, place and bucket; its later copies, their homes, and all other edges."""
+    words = find_words(*utf8(part.column("text")))
+    hashes = words.hashes()
+    edges, place = windows(hashes, words.first, WINDOW)
+    text = words.text_of[place]
+    doc, ids = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc", "id"))
+    at = place - words.first[text]
+    # smallest values crowd near zero, so they are spread again before they are dealt out
+    bucket = _dealt(mix(_anchors(hashes, words.first, place)), buckets)
+    copies, homes = later_copies(edges, ids, doc, at)
+    fresh = np.ones(len(edges), bool)
+    fresh[copies] = False
+    return edges, ids, doc, at, bucket, copies, homes, np.flatnonzero(fresh)
+
+
+def _bucket_splits(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Into how many each bucket is split.  Per bucket, one number reaches the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for part in slices(batches, "text", PART_BYTES):
+            *_, bucket, _, _, fresh = _part_edges(part, buckets)
+            counts += np.bincount(bucket[fresh], minlength=buckets)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
+
+    splits = np.ones(buckets, np.int64)
+    if buckets > 1:
+        counted = docs.mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+        most = max(1, UNEVEN * sum(r["n"] for r in counted) // buckets)
+        for r in counted:
+            splits[r["bucket"]] = -(-r["n"] // most)
+    return splits
+
+
 def _edges(docs: DataFrame, buckets: int) -> DataFrame:
     """Edges of all documents, one row per bucket and part of the table, with the paths settled there."""
+    splits = _bucket_splits(docs, buckets)
+    first = np.cumsum(splits) - splits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", PART_BYTES):
-            words = find_words(*utf8(part.column("text")))
-            hashes = words.hashes()
-            edges, place = windows(hashes, words.first, WINDOW)
+            edges, ids, doc, at, bucket, copies, homes, fresh = _part_edges(part, buckets)
             if not len(edges):
                 continue
-            text = words.text_of[place]
-            doc, ids = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc", "id"))
-            at = place - words.first[text]
-            # smallest values crowd near zero, so they are spread again before they are dealt out
-            anchors = mix(_anchors(hashes, words.first, place))
-            bucket = ((anchors >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            copies, homes = later_copies(edges, ids, doc, at)
+            bucket = first[bucket] + _dealt(edges, splits[bucket])
             known = joined_runs(doc[copies], at[copies], doc[homes], at[homes])
-            fresh = np.ones(len(edges), bool)
-            fresh[copies] = False
-            fresh = np.flatnonzero(fresh)
             fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
             filled, begin = np.unique(bucket[fresh], return_index=True)
             short = edges.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]

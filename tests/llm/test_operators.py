@@ -92,6 +92,17 @@ def test_repeats_are_found_in_texts_that_share_an_id(spark):
     assert sorted(r.n for r in lengths.collect()) == sorted(len(text) for _, text in left)
 
 
+def test_edges_around_a_common_passage_are_spread(spark, monkeypatch):
+    passage = " ".join(f"p{k}" for k in range(15))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(15)), passage, *(f"b{i}x{k}" for k in range(15))])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, text string").selectExpr("id AS doc", "id", "text").repartition(3)
+    sizes = [r.n for r in repeated_text._edges(docs, 40).groupBy("bucket").agg({"n_edges": "sum"}).toDF("bucket", "n").collect()]
+    assert max(sizes) < 3 * sum(sizes) / 40
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 5000)
+    found = {r.id: r.n_removed for r in repeated_text.remove_repeats(docs, "id").collect()}
+    assert found == {i: 15 if i else 0 for i in range(400)}
+
+
 def test_near_duplicate_groups(docs, rows, empty):
     found = {r.doc_id: r for r in simhash.near_duplicate_groups(docs).collect()}
     prints = {k: r.fingerprint & (2**64 - 1) for k, r in found.items()}
