@@ -3,7 +3,9 @@
 Triplets of bytes, taken at several spacings, are hashed into buckets and
 counted.  Each bucket is written down as the quarter it falls into when buckets
 are ranked by count, together with the logarithm of the text's length.  Similar
-texts have similar counts and so digests that differ in few places; the
+texts have similar counts and so digests that differ in few places.  Triplets of
+neighbouring bytes tell short texts apart; they are taken only from a text's
+start, as over whole texts they are much the same in any document.  The
 difference of two digests is bounded, which turns it into a likeness from 0 to 1.
 
 Null and empty texts have the digest of no triplets at all.  Equal texts always
@@ -25,23 +27,28 @@ from marketpulse.llm.words import slices
 BUCKETS = 1024
 #: Distances of the second and third byte from the first.  Wide triplets reach into the next word.
 SPACINGS = ((3, 7), (5, 11))
+#: Bytes at a text's start whose neighbours are counted as well.
+START_BYTES = 16
 LENGTH_STEPS = 256
 #: Share of the difference that the lengths can make up.
 LENGTH_WEIGHT = 0.1
 #: Documents whose order one task works out.
 RANGE_DOCUMENTS = 20_000
 
-_TABLES = np.random.Generator(np.random.PCG64(3)).integers(0, BUCKETS, (len(SPACINGS), 3, 256), dtype=np.uint16)
+_TABLES = np.random.Generator(np.random.PCG64(3)).integers(0, BUCKETS, (len(SPACINGS) + 1, 3, 256), dtype=np.uint16)
 
 
 def digest(text: str) -> bytes:
     """Two bits per bucket, then one byte for the length."""
-    data = np.frombuffer(text.encode(), np.uint8)
+    encoded = text.encode()
+    data = np.frombuffer(encoded, np.uint8)
+    # padded, so that a single byte makes triplets too
+    start = np.frombuffer(b"\0\0" + encoded[:START_BYTES] + b"\0\0" if encoded else b"", np.uint8)
     counts = np.zeros(BUCKETS, np.int64)
-    for (second, third), (a, b, c) in zip(SPACINGS, _TABLES):
-        n = len(data) - third
+    for part, (second, third), (a, b, c) in zip((data, data, start), (*SPACINGS, (1, 2)), _TABLES):
+        n = len(part) - third
         if n > 0:
-            counts += np.bincount(a[data[:n]] ^ b[data[second : second + n]] ^ c[data[third:]], minlength=BUCKETS)
+            counts += np.bincount(a[part[:n]] ^ b[part[second : second + n]] ^ c[part[third:]], minlength=BUCKETS)
     cuts = np.sort(counts)[[BUCKETS // 4, BUCKETS // 2, 3 * BUCKETS // 4]]
     quarter = (counts[:, None] > cuts).sum(axis=1).astype(np.uint8)
     packed = quarter[0::4] | quarter[1::4] << 2 | quarter[2::4] << 4 | quarter[3::4] << 6

@@ -238,6 +238,12 @@ def test_digests_follow_the_next_document(docs, rows, empty, monkeypatch):
     assert digests.compare_with_edits(empty).count() == 0
 
 
+def test_short_texts_have_digests_of_their_own():
+    texts = ["", "a", "b", "on", "no", "Avec.", "Elle.", "Eell.", "abcdefg", "abcdegf"]
+    assert len({digests.digest(t) for t in texts}) == len(texts)
+    assert digests.likeness(digests.digest("Avec."), digests.digest("AveEl")) < 1
+
+
 def test_quality_model_tells_junk_without_seeing_it_marked(spark, empty):
     draw = random.Random(9)
     good = [" ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(60)) + "." for _ in range(300)]
