@@ -5,7 +5,8 @@ of block slots, as many for each source as its target asks for.  The deck is
 shuffled and dealt to output shards, so a shard's counts per source are a
 multinomial draw given that the shards together meet the targets.  The k-th
 slot of a source takes the block at place k of the source's pseudorandom index
-permutation; a source that is needed more than once starts over.  Blocks and
+permutation; a source that is needed more than once starts over, and its last
+block is cut to the words still missing.  Blocks and
 slots meet in a join on (source, block index).
 
 Only built-in Spark expressions are used.  Running totals of a source are taken
@@ -104,37 +105,43 @@ def lay_out(docs: DataFrame, id_col: str, chunks: int) -> DataFrame:
 
 
 def _plan(sizes: list[tuple[str | None, int]], weights: tuple[float, ...], block_words: int) -> list[tuple]:
-    """Per source: number, name, size, target, blocks, whole blocks, slots and slots before it."""
+    """Per source: number, name, size, target, blocks, whole blocks, whole passes, slots, slots before it, words of the last slot."""
     target = source_targets(sizes, weights)
     rows, before = [], 0
     for number, name in enumerate(target):
         size = dict(sizes)[name]
         blocks = -(-size // block_words)
-        passes = int(target[name] // size) if size else 0
-        rest = target[name] - passes * size
-        # the short last block is left out of a partial pass, so what it takes is exact to half a block
-        whole = size // block_words or blocks
-        partial = min(whole, round(rest / min(block_words, size))) if size else 0
+        passes, rest = divmod(round(target[name]), size) if size else (0, 0)
+        partial = -(-rest // block_words)
         slots = passes * blocks + partial
-        rows.append((number, name, size, target[name], blocks, whole, slots, before))
+        last = rest - (partial - 1) * block_words if partial else block_words
+        rows.append((number, name, size, target[name], blocks, size // block_words, passes, slots, before, last))
         before += slots
     return rows
 
 
 def draw_blocks(sources: DataFrame, slots: int, seed: int, shard_slots: int = SLOTS_PER_SHARD) -> DataFrame:
-    """One row per slot: shard, source number, pass over the source and block index."""
+    """One row per slot: shard, source number, pass over the source, block index and, if the block is cut, its words.
+
+    A partial pass takes the source's short last block only after all others, so
+    that the words of its last slot are known beforehand.
+    """
     spark = sources.sparkSession
     deck = spark.range(slots).select(F.col("id").alias("slot"), _permuted(F.col("id"), F.lit(slots), F.lit(seed)).alias("card"))
     dealt = deck.join(F.broadcast(sources), (F.col("card") >= F.col("before")) & (F.col("card") < F.col("before") + F.col("slots")))
     turn = F.col("card") - F.col("before")
-    whole_passes = F.floor(F.col("slots") / F.col("blocks"))
     epoch = F.floor(turn / F.col("blocks"))
-    choices = F.when(epoch < whole_passes, F.col("blocks")).otherwise(F.col("whole"))
+    place = turn % F.col("blocks")
+    # a place beyond the choices is the short last block's own
+    choices = F.when((epoch < F.col("passes")) | (place >= F.col("whole")), F.col("blocks")).otherwise(F.col("whole"))
+    block = _permuted(place, choices, F.lit(seed) + F.col("number") + 1)
+    short = (epoch >= F.col("passes")) & (place >= F.col("whole"))
     return dealt.select(
         F.floor(F.col("slot") / shard_slots).alias("shard"),
         "number",
         epoch.alias("epoch"),
-        _permuted(turn % F.col("blocks"), choices, F.lit(seed) + F.col("number") + 1).alias("block"),
+        F.coalesce(F.when(short, F.col("whole")).otherwise(block), F.lit(0)).alias("block"),
+        F.when(turn == F.col("slots") - 1, F.col("last")).alias("words"),
     )
 
 
@@ -164,19 +171,23 @@ def mix_sources(
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     plan = _plan([(r["source"], r["size"]) for r in totals], weights, block_words)
     sources = spark.createDataFrame(
-        plan, "number long, name string, size long, target double, blocks long, whole long, slots long, before long"
+        plan, "number long, name string, size long, target double, blocks long, whole long, passes long, slots long, before long, last long"
     )
     chunks = max(1, -(-sum(r["n"] for r in totals) // CHUNK_DOCUMENTS))
     named = F.broadcast(sources.select("number", F.col("name").alias("named"), "target"))
     laid = lay_out(sized, "id", chunks).join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named")
-    slots = sum(row[6] for row in plan)
+    slots = sum(row[7] for row in plan)
     drawn = draw_blocks(sources.drop("size", "target", "name"), slots, seed)
     first, last = F.floor(F.col("at") / block_words), F.floor((F.col("at") + F.col("size") - 1) / block_words)
     parts = laid.where(F.col("size") > 0).select("row", "id", "number", "at", "size", F.explode(F.sequence(first, last)).alias("block"))
     start = F.greatest(F.col("at"), F.col("block") * block_words)
     end = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block_words)
-    parts = parts.select("row", "id", "number", "block", (start - F.col("at")).alias("start"), (end - start).alias("length"))
-    return laid, parts.join(drawn, ["number", "block"]).select("row", "id", "shard", "epoch", "start", "length")
+    parts = parts.select(
+        "row", "id", "number", "block", (start - F.col("at")).alias("start"), (end - start).alias("length"),
+        (start - F.col("block") * block_words).alias("skipped"),
+    )
+    taken = parts.join(drawn, ["number", "block"]).withColumn("length", F.least("length", F.col("words") - F.col("skipped")))
+    return laid, taken.where(F.col("length") > 0).select("row", "id", "shard", "epoch", "start", "length")
 
 
 def mixed_documents(

@@ -201,6 +201,16 @@ def test_mix_meets_its_targets(docs, rows, empty):
     assert mixing.mix_sources(empty)[1].count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [(10 * s + k, " ".join(["word"] * (40 + 37 * s)), f"s{s}") for s in range(12) for k in range(4)]
+    laid, pieces = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    target = {r.source: r.target for r in laid.select("source", "target").distinct().collect()}
+    taken = dict.fromkeys(target, 0)
+    for piece in pieces.collect():
+        taken[f"s{piece.id // 10}"] += piece.length
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+
+
 def test_targets_are_capped_and_shared():
     assert mixing.source_targets([(None, 100), ("b", 10), ("a", 90)]) == {"b": 30.0, "a": 42.5, None: 127.5}
 
