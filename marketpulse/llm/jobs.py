@@ -1,4 +1,4 @@
-"""The language-data operators applied to the landed ``documents`` table.
+"""The language-data operators applied to the landed tables.
 
 Every job is ``job(spark, data_dir) -> DataFrame`` and covers the whole table.
 """
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm import quality_model, quality_rules
+from marketpulse.llm.archives import index_archives, page_key, payload_digest, read_records, write_archives
 from marketpulse.llm.digests import compare_with_edits
+from marketpulse.llm.hard_negatives import mine_hard_negatives
 from marketpulse.llm.license_scan import find_licenses
 from marketpulse.llm.mixing import mix_sources
 from marketpulse.llm.packing import pack_examples
@@ -19,9 +21,14 @@ from marketpulse.llm.personal_data import PROVEN, count_of_kind, find_personal_d
 from marketpulse.llm.repeated_text import remove_repeats
 from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.llm.tokens import token_counts
+from marketpulse.llm.vectors import whole_numbers, whole_vectors
+from marketpulse.llm.whitening import whitened_vectors
+from marketpulse.session import new_store
 from marketpulse.sources.tables import read_table
 
 DOCUMENTS = "documents"
+EMBEDDINGS = "embeddings"
+PAGES = "pages"
 #: A text with more tokens does not fit the context of the model.
 CONTEXT_TOKENS = 1024
 
@@ -124,3 +131,53 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages that earlier documents have are gone?"""
     docs = read_table(spark, data_dir, DOCUMENTS)
     return remove_repeats(docs, outputs={"kept_sha256": "sha2(kept_text, 256)"})
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vectors of other labels are most easily taken for each anchor's positives?
+
+    Every hundredth vector is an anchor.  Every seventh carries a wrong label, as
+    labels given by machine do.
+    """
+    rows = whole_vectors(read_table(spark, data_dir, EMBEDDINGS), "embedding")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    scored = rows.select("vec_id", label.alias("label"), whole_numbers("embedding", 256).alias("vector"))
+    return mine_hard_negatives(scored, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do pages come back from web archives as they went in, and which are stored only once?"""
+    folder = new_store(spark, "web-archives")
+    write_archives(read_table(spark, data_dir, PAGES), folder)
+    records = read_records(index_archives(spark, folder))
+    kind = dict(read_table(spark, data_dir, PAGES).dtypes)["page_id"]
+    return records.select(
+        page_key(F.col("id")).cast(kind).alias("page_id"),
+        "payload_bytes",
+        F.coalesce(payload_digest(F.col("payload")), F.col("digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page_key(F.col("refers_to")).cast(kind).alias("refers_to"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each embedding stand on the main components, in standard deviations?
+
+    ``deviation`` is the squared distance from the mean, times the squared number
+    of vectors, in whole numbers; null where it does not fit 64 bits.
+    """
+    rows = whole_vectors(read_table(spark, data_dir, EMBEDDINGS), "embedding")
+    found, model = whitened_vectors(rows.select("vec_id", whole_numbers("embedding", 1024, 100_000).alias("x")), "x")
+    n, sums = (model.n, model.sums) if model else (0, [])
+    apart = F.zip_with("x", F.lit(sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    explained = (model.variances / model.total_variance).tolist() if model and model.total_variance else []
+    return found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"),
+    )
