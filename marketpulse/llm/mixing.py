@@ -32,6 +32,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 256
 SLOTS_PER_SHARD = 4096
+#: Slots of one source that one task lays out.
+STRETCH_SLOTS = 16_384
 #: Documents whose running totals one task works out.
 CHUNK_DOCUMENTS = 50_000
 ROUNDS = 16
@@ -50,17 +52,18 @@ def source_targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ..
     """
     ordered = sorted(sizes, key=lambda s: (s[0] is None, s[0] or ""))
     weight = {name: weights[i % len(weights)] for i, (name, _) in enumerate(ordered)}
-    own = dict(ordered)
-    target: dict[str | None, float] = {}
-    left = float(sum(own.values()))
-    open_sources = list(own)
-    while open_sources:
-        unit = left / sum(weight[s] for s in open_sources)
-        full = [s for s in open_sources if unit * weight[s] > MAX_REPEATS * own[s]]
-        for s in full or open_sources:
-            target[s] = float(MAX_REPEATS * own[s]) if full else unit * weight[s]
-            left -= target[s]
-        open_sources = [s for s in open_sources if s not in target]
+    limit = {name: float(MAX_REPEATS * size) for name, size in ordered}
+    target = dict.fromkeys(weight, 0.0)
+    left, open_weight = float(sum(size for _, size in ordered)), sum(weight.values())
+    # those that reach their limit first come first; from the first that does not, none does
+    by_limit = sorted(weight, key=lambda s: limit[s] / weight[s])
+    for place, name in enumerate(by_limit):
+        if left / open_weight * weight[name] <= limit[name]:
+            unit = left / sum(weight[s] for s in by_limit[place:])
+            return target | {s: unit * weight[s] for s in by_limit[place:]}
+        target[name] = limit[name]
+        left -= limit[name]
+        open_weight -= weight[name]
     return target
 
 
@@ -106,10 +109,10 @@ def lay_out(docs: DataFrame, id_col: str, chunks: int) -> DataFrame:
 
 def _plan(sizes: list[tuple[str | None, int]], weights: tuple[float, ...], block_words: int) -> list[tuple]:
     """Per source: number, name, size, target, blocks, whole blocks, whole passes, slots, slots before it, words of the last slot."""
-    target = source_targets(sizes, weights)
+    target, size_of = source_targets(sizes, weights), dict(sizes)
     rows, before = [], 0
     for number, name in enumerate(target):
-        size = dict(sizes)[name]
+        size = size_of[name]
         blocks = -(-size // block_words)
         passes, rest = divmod(round(target[name]), size) if size else (0, 0)
         partial = -(-rest // block_words)
@@ -124,12 +127,17 @@ def draw_blocks(sources: DataFrame, slots: int, seed: int, shard_slots: int = SL
     """One row per slot: shard, source number, pass over the source, block index and, if the block is cut, its words.
 
     A partial pass takes the source's short last block only after all others, so
-    that the words of its last slot are known beforehand.
+    that the words of its last slot are known beforehand.  Every source lays out
+    its own slots, in stretches; a permutation of all slots deals them to shards.
     """
-    spark = sources.sparkSession
-    deck = spark.range(slots).select(F.col("id").alias("slot"), _permuted(F.col("id"), F.lit(slots), F.lit(seed)).alias("card"))
-    dealt = deck.join(F.broadcast(sources), (F.col("card") >= F.col("before")) & (F.col("card") < F.col("before") + F.col("slots")))
-    turn = F.col("card") - F.col("before")
+    last_stretch = F.floor((F.col("slots") - 1) / STRETCH_SLOTS)
+    stretches = sources.where(F.col("slots") > 0).select("*", F.explode(F.sequence(F.lit(0), last_stretch)).alias("stretch"))
+    first = F.col("stretch") * STRETCH_SLOTS
+    dealt = stretches.repartition(max(1, -(-slots // STRETCH_SLOTS)), "number", "stretch").select(
+        "*", F.explode(F.sequence(first, F.least(first + STRETCH_SLOTS, F.col("slots")) - 1)).alias("turn")
+    )
+    turn = F.col("turn")
+    slot = _permuted(F.col("before") + turn, F.lit(slots), F.lit(seed))
     epoch = F.floor(turn / F.col("blocks"))
     place = turn % F.col("blocks")
     # a place beyond the choices is the short last block's own
@@ -137,7 +145,7 @@ def draw_blocks(sources: DataFrame, slots: int, seed: int, shard_slots: int = SL
     block = _permuted(place, choices, F.lit(seed) + F.col("number") + 1)
     short = (epoch >= F.col("passes")) & (place >= F.col("whole"))
     return dealt.select(
-        F.floor(F.col("slot") / shard_slots).alias("shard"),
+        F.floor(slot / shard_slots).alias("shard"),
         "number",
         epoch.alias("epoch"),
         F.coalesce(F.when(short, F.col("whole")).otherwise(block), F.lit(0)).alias("block"),
@@ -158,7 +166,7 @@ def mix_sources(
     """The laid-out documents and the pieces of them that the mix takes.
 
     Documents: row, id, source, size, source_size, target, at.  Pieces: row, id,
-    shard, epoch (pass over the source), start and length in words of the
+    size, shard, epoch (pass over the source), start and length in words of the
     document.  ``row`` tells documents apart whose ids do not; it is taken from
     ``row_col`` or else given here.  Per source, what reaches the driver is its size.
     """
@@ -183,11 +191,11 @@ def mix_sources(
     start = F.greatest(F.col("at"), F.col("block") * block_words)
     end = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block_words)
     parts = parts.select(
-        "row", "id", "number", "block", (start - F.col("at")).alias("start"), (end - start).alias("length"),
+        "row", "id", "size", "number", "block", (start - F.col("at")).alias("start"), (end - start).alias("length"),
         (start - F.col("block") * block_words).alias("skipped"),
     )
     taken = parts.join(drawn, ["number", "block"]).withColumn("length", F.least("length", F.col("words") - F.col("skipped")))
-    return laid, taken.where(F.col("length") > 0).select("row", "id", "shard", "epoch", "start", "length")
+    return laid, taken.where(F.col("length") > 0).select("row", "id", "size", "shard", "epoch", "start", "length")
 
 
 def mixed_documents(
@@ -204,12 +212,12 @@ def mixed_documents(
     read = keyed.select("row", document[id_col].alias("id"), document[text_col].alias("text"), document[source_col].alias("source"))
     _, pieces = mix_sources(read, "id", "text", "source", row_col="row", **options)
     taken = pieces.groupBy("row", "epoch").agg(
-        F.sum("length").alias("taken"), F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces")
-    )
-    whole = keyed.where(document[text_col].isNotNull()).select(
-        "document", "row", F.filter(F.split(document[text_col], WHITE_SPACE), lambda w: w != "").alias("words")
+        F.max("size").alias("size"), F.sum("length").alias("taken"),
+        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces"),
     )
-    joined = whole.join(taken, "row")
-    cut = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice("words", p["start"] + 1, p["length"]))), " ")
-    text = F.when(F.col("taken") == F.size("words"), document[text_col]).otherwise(cut)
+    joined = keyed.join(taken, "row")
+    # words are told apart after the join, and only in documents that are cut
+    words = F.filter(F.split(document[text_col], WHITE_SPACE), lambda w: w != "")
+    cut = F.flatten(F.transform(F.array(words), lambda w: F.flatten(F.transform("pieces", lambda p: F.slice(w, p["start"] + 1, p["length"])))))
+    text = F.when(F.col("taken") == F.col("size"), document[text_col]).otherwise(F.array_join(cut, " "))
     return joined.select(*[text.alias(c) if c == text_col else document[c].alias(c) for c in docs.columns])

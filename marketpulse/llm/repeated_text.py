@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpulse.llm.words import find_words, mix, slices, utf8, windows
+from marketpulse.llm.words import mix, slices, utf8, windows, word_hashes
 from marketpulse.session import stored
 
 WINDOW = 13
@@ -44,6 +44,8 @@ BUCKET_BYTES = 6 << 20
 #: A bucket with more than so many times the average number of edges is split.
 UNEVEN = 2
 PART_BYTES = 8 << 20
+#: Edges worked on at once; a longer text is taken in stretches.
+PART_EDGES = 1 << 20
 LAST_ID = 2**63 - 1
 HASH_BYTES = 6
 
@@ -106,20 +108,23 @@ def _dealt(values: np.ndarray, places: np.ndarray | int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.asarray(places).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
 
 
-def _part_edges(part: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, ...]:
+def _part_edges(part: pa.RecordBatch, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The part's edges with id, document, place and bucket; its later copies, their homes, and all other edges."""
-    words = find_words(*utf8(part.column("text")))
-    hashes = words.hashes()
-    edges, place = windows(hashes, words.first, WINDOW)
-    text = words.text_of[place]
-    doc, ids = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc", "id"))
-    at = place - words.first[text]
-    # smallest values crowd near zero, so they are spread again before they are dealt out
-    bucket = _dealt(mix(_anchors(hashes, words.first, place)), buckets)
-    copies, homes = later_copies(edges, ids, doc, at)
-    fresh = np.ones(len(edges), bool)
-    fresh[copies] = False
-    return edges, ids, doc, at, bucket, copies, homes, np.flatnonzero(fresh)
+    hashes, first = word_hashes(*utf8(part.column("text")))
+    docs, keys = (part.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "id"))
+    for start in range(0, len(hashes) - WINDOW + 1, PART_EDGES):
+        some = hashes[start : start + PART_EDGES + WINDOW - 1]
+        inside = np.clip(first - start, 0, len(some))
+        edges, place = windows(some, inside, WINDOW)
+        # smallest values crowd near zero, so they are spread again before they are dealt out
+        bucket = _dealt(mix(_anchors(some, inside, place)), buckets)
+        place += start
+        text = np.searchsorted(first, place, side="right") - 1
+        doc, ids, at = docs[text], keys[text], place - first[text]
+        copies, homes = later_copies(edges, ids, doc, at)
+        fresh = np.ones(len(edges), bool)
+        fresh[copies] = False
+        yield edges, ids, doc, at, bucket, copies, homes, np.flatnonzero(fresh)
 
 
 def _bucket_splits(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -128,8 +133,8 @@ def _bucket_splits(docs: DataFrame, buckets: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for part in slices(batches, "text", PART_BYTES):
-            *_, bucket, _, _, fresh = _part_edges(part, buckets)
-            counts += np.bincount(bucket[fresh], minlength=buckets)
+            for *_, bucket, _, _, fresh in _part_edges(part, buckets):
+                counts += np.bincount(bucket[fresh], minlength=buckets)
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
 
@@ -147,27 +152,29 @@ def _edges(docs: DataFrame, buckets: int) -> DataFrame:
     splits = _bucket_splits(docs, buckets)
     first = np.cumsum(splits) - splits
 
+    def packed(edges, ids, doc, at, bucket, copies, homes, fresh) -> pa.RecordBatch:
+        bucket = first[bucket] + _dealt(edges, splits[bucket])
+        known = joined_runs(doc[copies], at[copies], doc[homes], at[homes])
+        fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
+        filled, begin = np.unique(bucket[fresh], return_index=True)
+        short = edges.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+        rows: dict[str, list] = {name: [] for name in schema.names}
+        for k, (number, rows_of) in enumerate(zip(filled.tolist(), np.split(fresh, begin[1:]))):
+            rows["bucket"].append(number)
+            rows["n_edges"].append(len(rows_of))
+            rows["edges"].append(short[rows_of].tobytes())
+            rows["ids"].append(_pack(ids[rows_of]))
+            rows["docs"].append(_pack(doc[rows_of]))
+            rows["places"].append(_pack(at[rows_of]))
+            # settled paths travel with the part's first rows, dealt out evenly
+            rows["known"].append(np.stack([c[k :: len(filled)] for c in known]).astype("<i8").tobytes())
+        return pa.RecordBatch.from_pydict(rows, schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", PART_BYTES):
-            edges, ids, doc, at, bucket, copies, homes, fresh = _part_edges(part, buckets)
-            if not len(edges):
-                continue
-            bucket = first[bucket] + _dealt(edges, splits[bucket])
-            known = joined_runs(doc[copies], at[copies], doc[homes], at[homes])
-            fresh = fresh[np.argsort(bucket[fresh], kind="stable")]
-            filled, begin = np.unique(bucket[fresh], return_index=True)
-            short = edges.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-            rows: dict[str, list] = {name: [] for name in ("bucket", "n_edges", "edges", "ids", "docs", "places", "known")}
-            for k, (number, rows_of) in enumerate(zip(filled.tolist(), np.split(fresh, begin[1:]))):
-                rows["bucket"].append(number)
-                rows["n_edges"].append(len(rows_of))
-                rows["edges"].append(short[rows_of].tobytes())
-                rows["ids"].append(_pack(ids[rows_of]))
-                rows["docs"].append(_pack(doc[rows_of]))
-                rows["places"].append(_pack(at[rows_of]))
-                # settled paths travel with the part's first rows, dealt out evenly
-                rows["known"].append(np.stack([c[k :: len(filled)] for c in known]).astype("<i8").tobytes())
-            yield pa.RecordBatch.from_pydict(rows, schema=schema)
+            for found in _part_edges(part, buckets):
+                if len(found[0]):
+                    yield packed(*found)
 
     schema = pa.schema([("bucket", pa.int64()), ("n_edges", pa.int64()), *[(c, pa.binary()) for c in ("edges", "ids", "docs", "places", "known")]])
     return docs.mapInArrow(run, "bucket bigint, n_edges bigint, edges binary, ids binary, docs binary, places binary, known binary")

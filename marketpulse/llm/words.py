@@ -132,3 +132,26 @@ def windows(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndar
     ends = np.repeat(first[1:], np.diff(first))[:n]
     whole = np.flatnonzero(np.arange(n) + length <= ends)
     return value[whole], whole
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, step: int = SLICE_BYTES // 2) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the number of each text's first word.
+
+    The bytes are worked through in pieces that end after white space, within a
+    text if need be, so that only the hashes of a long text are held as a whole.
+    """
+    counts = np.zeros(len(offsets) - 1, np.int64)
+    found, start = [np.zeros(0, np.uint64)], 0
+    while start < len(data):
+        stop = start + step
+        while stop < len(data) and NOT_SPACE[data[stop - 1]]:
+            spaces = np.flatnonzero(~NOT_SPACE[data[start:stop]])
+            stop = start + int(spaces[-1]) + 1 if len(spaces) else stop + step
+        stop = min(stop, len(data))
+        first = int(np.searchsorted(offsets, start, side="right")) - 1
+        last = int(np.searchsorted(offsets, stop, side="left"))
+        words = find_words(data[start:stop], np.clip(offsets[first : last + 1], start, stop) - start)
+        counts[first:last] += words.counts
+        found.append(words.hashes())
+        start = stop
+    return np.concatenate(found), np.concatenate([[0], np.cumsum(counts)])
