@@ -47,7 +47,9 @@ def tokenizer_file(name: str) -> str:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents does the threshold table keep, and on what measures?"""
     docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
-    return quality_rules.quality_verdicts(docs).drop("text")
+    judged = quality_rules.quality_verdicts(docs).drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

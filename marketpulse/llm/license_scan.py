@@ -4,7 +4,9 @@ Every pair of neighbouring words of a document is hashed and joined to the
 places where the licence templates have that pair.  A match at word ``p`` of the
 document and ``q`` of the template votes for the diagonal ``p - q``: a template
 that stands unbroken puts all its votes on one diagonal, an edited one on a few
-neighbouring ones, which are merged.  Matches are verified on the words
+neighbouring ones, which are merged.  Common word pairs vote now and then wherever
+they stand; a notice's diagonal needs ``MIN_VOTES``, and a place of the template
+counts once however often it is voted for.  Matches are verified on the words
 themselves, not on their hashes.
 
 The templates are a fixed, small table and the only thing broadcast; of the
@@ -20,7 +22,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.license_texts import NOTICES, PHRASES
@@ -32,6 +34,8 @@ ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 GRAM = 2
 #: Words that an edited notice may have gained or lost between two of its parts.
 DIAGONAL_GAP = 4
+#: Votes that a diagonal of a notice needs to count.
+MIN_VOTES = 3
 #: Share of a notice's word pairs that must be found.
 MIN_COVERAGE = 0.5
 #: First element of every document's hashes, so that documents without words leave a row as well.
@@ -122,22 +126,24 @@ def find_licenses(
         (position - F.col("place")).alias("diagonal"), F.when(F.col("template").isNotNull(), same).alias("same"),
     ).where((F.col("position") < 0) | F.col("same"))
     # stored, so that a row keeps its number when a task is repeated
-    diagonals = stored(votes, "licence-votes").groupBy("row", "id", "template", "label", "is_phrase", "grams", "diagonal").agg(
+    by_diagonal = ["row", "id", "template", "label", "is_phrase", "grams", "diagonal"]
+    diagonals = stored(votes, "licence-votes").groupBy(*by_diagonal).agg(
         F.max("n_words").alias("n_words"), F.count("template").alias("votes"),
         F.min("position").alias("start"), (F.max("position") + GRAM).alias("end"),
+        F.collect_set(F.col("position") - F.col("diagonal")).alias("places"),
     )
-    whole = diagonals.where(F.col("template").isNull() | ~F.col("is_phrase") | (F.col("votes") == F.col("grams")))
+    enough = F.when(F.col("is_phrase"), F.col("grams")).otherwise(F.least(F.lit(MIN_VOTES), F.col("grams")))
+    whole = diagonals.where(F.col("template").isNull() | (F.col("votes") >= enough))
     # neighbouring diagonals of a notice form one span
-    from pyspark.sql import Window
-
     by_template = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("is_phrase") | (F.col("diagonal") - F.lag("diagonal", 1, -(2**30)).over(by_template) > DIAGONAL_GAP)
     merged = (
         whole.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("new").over(by_template))
+        .withColumn("place", F.explode_outer("places"))
         .groupBy("row", "id", "template", "label", "is_phrase", "grams", "span")
-        .agg(F.max("n_words").alias("n_words"), F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("coverage", F.least(F.col("votes") / F.col("grams"), F.lit(1.0)))
+        .agg(F.max("n_words").alias("n_words"), F.count_distinct("place").alias("places"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .withColumn("coverage", F.col("places") / F.col("grams"))
     )
     span = F.when(
         F.col("template").isNotNull() & (F.col("coverage") >= MIN_COVERAGE),

@@ -1,10 +1,11 @@
 """Pack tokenised examples into sequences under several limits at once.
 
 A sequence may hold so many tokens, so many segments and so many loss-bearing
-tokens.  Examples are vectors of these three; the next one placed in a sequence
-is the one whose vector has the largest dot product with the room left, so what
-is scarce is used for examples that need it.  When no whole example fits, one
-is cut to fill the sequence.
+tokens.  Examples are vectors of these three; the next ones placed in a sequence
+are those whose vector has the largest dot product with the room left, so what is
+scarce is used for examples that need it.  Examples with equal vectors are one
+group and are placed together while they fit.  When no whole example fits, one is
+cut to fill the sequence.
 
 Each task packs the texts it reads as they stream by and holds a bounded number
 of tokens, so nothing is shuffled and no group is gathered.  What is left at a
@@ -33,7 +34,7 @@ class Limits(NamedTuple):
     """What one sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -56,6 +57,38 @@ def _loss(start: int, length: int, prompt: int) -> int:
     return max(0, start + length - max(start, prompt))
 
 
+class _Groups:
+    """Examples not yet placed, by what they need of tokens, segments and loss-bearing tokens."""
+
+    def __init__(self) -> None:
+        self.needs = np.zeros((0, 3), np.int64)
+        self.counts = np.zeros(0, np.int64)
+        self.items: list[list[int]] = []
+        self.number: dict[tuple[int, int], int] = {}
+
+    def add_all(self, lengths: np.ndarray, losses: np.ndarray) -> None:
+        """Examples 0, 1, ... of which some length is left."""
+        some = np.flatnonzero(lengths)
+        needs, group = np.unique(np.stack([lengths[some], np.ones(len(some), np.int64), losses[some]], axis=1), axis=0, return_inverse=True)
+        self.needs, self.counts = needs, np.bincount(group.ravel(), minlength=len(needs))
+        in_groups = some[np.argsort(group.ravel(), kind="stable")]
+        self.items = [part.tolist() for part in np.split(in_groups, np.cumsum(self.counts)[:-1])] if len(some) else []
+        self.number = {(tokens, loss): k for k, (tokens, _, loss) in enumerate(needs.tolist())}
+
+    def add(self, item: int, length: int, loss: int) -> None:
+        group = self.number.setdefault((length, loss), len(self.items))
+        if group == len(self.items):
+            self.needs = np.vstack([self.needs, [length, 1, loss]])
+            self.counts = np.append(self.counts, 0)
+            self.items.append([])
+        self.items[group].append(item)
+        self.counts[group] += 1
+
+    def take(self, group: int) -> int:
+        self.counts[group] -= 1
+        return self.items[group].pop()
+
+
 def pack(lengths: np.ndarray, prompts: np.ndarray, limits: Limits, last: bool) -> tuple[list[Piece], list[tuple[int, int]]]:
     """Fill sequences with examples; returns the pieces and, unless this is the last call, what is left.
 
@@ -63,40 +96,48 @@ def pack(lengths: np.ndarray, prompts: np.ndarray, limits: Limits, last: bool) -
     The rest (example, first token) is less than a sequence can hold.
     """
     pieces: list[Piece] = []
-    start = np.zeros(len(lengths), np.int64)
-    left = lengths.astype(np.int64).copy()
+    start = [0] * len(lengths)
+    lengths = lengths.astype(np.int64)
+    waiting = _Groups()
+    waiting.add_all(lengths, np.maximum(0, lengths - prompts))
     scale = np.array(limits, float)
     sequence = 0
-    total = int(left.sum())
+    total = int(lengths.sum())
     while total >= limits.tokens or (last and total):
         size = min(limits.tokens, 1 << (total.bit_length() - 1)) if total < limits.tokens else limits.tokens
         room = np.array([size, limits.segments, limits.loss_tokens], np.int64)
         offset = 0
-        open_items = np.flatnonzero(left)
-        loss = np.maximum(0, start + left - np.maximum(start, prompts))[open_items]
-        needs = np.stack([left[open_items], np.ones(len(open_items), np.int64), loss], axis=1)
-        while room[0] and room[1] and len(open_items):
-            fits = (needs <= room).all(axis=1)
-            if fits.any():
-                best = int(np.argmax(np.where(fits, (needs / scale) @ (room / scale), -1)))
-                length = int(needs[best, 0])
-            else:
-                best = int(np.argmax(needs[:, 0]))
-                item = open_items[best]
-                free = max(0, int(prompts[item] - start[item]))
-                length = int(min(room[0], needs[best, 0], free + room[2]))
-                if length == 0:
-                    break
-            item = int(open_items[best])
-            pieces.append(Piece(item, int(start[item]), length, sequence, offset))
-            room -= (length, 1, _loss(int(start[item]), length, int(prompts[item])))
+
+        def place(item: int, length: int) -> None:
+            nonlocal offset
+            pieces.append(Piece(item, start[item], length, sequence, offset))
             start[item] += length
-            left[item] -= length
             offset += length
-            open_items, needs = np.delete(open_items, best), np.delete(needs, best, axis=0)
+
+        while room[0] and room[1] and offset < total:
+            fits = (waiting.counts > 0) & (waiting.needs <= room).all(axis=1)
+            if fits.any():
+                best = int(np.argmax(np.where(fits, (waiting.needs / scale) @ (room / scale), -1)))
+                needs = waiting.needs[best]
+                copies = min(int(waiting.counts[best]), *(int(r // n) for r, n in zip(room, needs) if n))
+                for _ in range(copies):
+                    place(waiting.take(best), int(needs[0]))
+                room -= copies * needs
+                continue
+            best = int(np.argmax(np.where(waiting.counts > 0, waiting.needs[:, 0], -1)))
+            item = waiting.items[best][-1]
+            prompt, whole = int(prompts[item]), int(lengths[item])
+            length = int(min(room[0], waiting.needs[best, 0], max(0, prompt - start[item]) + room[2]))
+            if length == 0:
+                break
+            waiting.take(best)
+            room -= (length, 1, _loss(start[item], length, prompt))
+            place(item, length)
+            if start[item] < whole:
+                waiting.add(item, whole - start[item], _loss(start[item], whole - start[item], prompt))
         total -= offset
         sequence += 1
-    return pieces, [(int(i), int(start[i])) for i in np.flatnonzero(left)]
+    return pieces, [(i, at) for i, at in enumerate(start) if at < lengths[i]]
 
 
 def pack_examples(

@@ -23,6 +23,7 @@ on an empty table or one without candidates the classifier keeps its prior.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,9 @@ SECRET_NAMES = ("token", "secret", "password", "passwd", "pwd", "key", "apikey",
 SECRET_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza", "eyJ")
 #: Characters before a candidate that count as its context.
 CONTEXT = 24
+#: Matches merged at once when their places in a text are worked out, and characters of a block of text.
+RUN = 128
+BLOCK = 512
 
 
 class Kind(NamedTuple):
@@ -78,42 +82,60 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often and deep inside it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _before(values: Column, merge: Callable[[Column, Column], Column], use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``use(before)``, where ``before(i)`` merges all values (from 0 up) that precede place ``i``.
+
+    Values are merged in runs of ``RUN`` first, so that a place costs a run at
+    most and not all that precedes it.
+    """
+    def merged(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), merge)
+
+    def with_values(values: Column) -> Column:
+        runs = F.sequence(F.lit(0), F.floor(F.size(values) / RUN).cast("int"))
+        totals = F.transform(runs, lambda r: merged(F.slice(values, r * RUN + 1, F.lit(RUN))))
+        return _let(totals, lambda totals: _let(
+            F.transform(totals, lambda _, r: merged(F.slice(totals, F.lit(1), r))),
+            lambda starts: use(lambda i: merge(
+                F.get(starts, F.floor(i / RUN).cast("int")),
+                merged(F.slice(values, F.floor(i / RUN).cast("int") * RUN + 1, i % RUN)),
+            )),
+        ))
+
+    return _let(values, with_values)
+
+
 def _located(text: Column, kind: Kind) -> Column:
     """Matches of one kind with start, end and context, null where the text has no hint of it.
 
     The text between matches comes from splitting on the same pattern, so each
     start is the length of all that precedes it.
     """
+    def spans(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+
+        def span(pair: Column, start: Column) -> Column:
+            return F.struct(
+                F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(pair["value"])).alias("end"),
+                pair["value"].alias("value"), F.lower(F.right(pair["gap"], F.lit(CONTEXT))).alias("context"),
+            )
+
+        found = _before(lengths, lambda a, b: a + b, lambda before: F.transform(
+            pairs, lambda pair, i: F.when(
+                pair["value"].isNotNull() & _valid(kind.name, pair["value"]), span(pair, before(i) + F.length(pair["gap"]))
+            )
+        ))
+        return F.filter(found, lambda s: s.isNotNull())
+
     pairs = F.arrays_zip(
         F.split(text, kind.pattern).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value")
     )
-    spans = F.aggregate(
-        pairs,
-        F.struct(
-            F.lit(0).alias("at"),
-            F.array().cast("array<struct<kind:string,start:int,end:int,value:string,context:string>>").alias("spans"),
-        ),
-        lambda seen, pair: F.struct(
-            (seen["at"] + F.length(pair["gap"]) + F.coalesce(F.length(pair["value"]), F.lit(0))).alias("at"),
-            F.when(
-                pair["value"].isNotNull() & _valid(kind.name, pair["value"]),
-                F.concat(
-                    seen["spans"],
-                    F.array(
-                        F.struct(
-                            F.lit(kind.name).alias("kind"),
-                            (seen["at"] + F.length(pair["gap"])).alias("start"),
-                            (seen["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("end"),
-                            pair["value"].alias("value"),
-                            F.lower(F.right(pair["gap"], F.lit(CONTEXT))).alias("context"),
-                        )
-                    ),
-                ),
-            ).otherwise(seen["spans"]).alias("spans"),
-        ),
-        lambda seen: seen["spans"],
-    )
-    return F.when(text.rlike(kind.hint), spans)
+    return F.when(text.rlike(kind.hint), _let(pairs, spans))
 
 
 def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -251,21 +273,25 @@ def redacted(text: str, spans: str = "spans") -> Column:
     """
     whole = F.col(text)
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    written = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda seen, s: F.struct(
-            F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= seen["at"],
-                F.concat(
-                    seen["out"], F.substring(whole, seen["at"] + 1, s["start"] - seen["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")
-                ),
-            ).otherwise(seen["out"]).alias("out"),
-        ),
-        lambda seen: F.concat(seen["out"], F.substring(whole, seen["at"] + 1, F.length(whole))),
-    )
-    return F.when(F.size(spans) > 0, written).otherwise(whole)
+
+    def written(ordered: Column, blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.substring(near, start - first * BLOCK + 1, end - start)
+
+        def pieces(before: Callable[[Column], Column]) -> Column:
+            named = F.transform(ordered, lambda s, i: _let(before(i), lambda at: F.when(
+                s["start"] >= at, F.concat(between(at, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            ).otherwise("")))
+            return F.concat(F.array_join(named, ""), between(before(F.size(ordered)), F.length(whole)))
+
+        return _before(F.transform(ordered, lambda s: s["end"]), lambda a, b: F.greatest(a, b), pieces)
+
+    # the text in blocks, as finding a place in a text means counting its characters from the start
+    blocks = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    replaced = _let(ordered, lambda ordered: _let(blocks, lambda blocks: written(ordered, blocks)))
+    return F.when(F.size(spans) > 0, replaced).otherwise(whole)
 
 
 def redact(docs: DataFrame, text_col: str = "text", classifier: SpanClassifier | None = None) -> DataFrame:

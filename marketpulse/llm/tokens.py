@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.words import slices
 
-#: Pieces remembered per generation; two generations are held, about 200 bytes a piece.
-REMEMBERED = 400_000
+#: Memory for pieces per generation; two generations are held.
+REMEMBERED_BYTES = 48 << 20
+#: Longer pieces hardly ever come back and are forgotten at once.
+LONG_PIECE = 64
 #: Pieces handed to the library at once.
 BATCH_PIECES = 4096
 #: White space next to a space, or at an end: the tokens there depend on more than the next word.
@@ -42,23 +45,33 @@ class Memory:
 
     def __init__(self, compute: Callable[[list], list]):
         self.compute, self.recent, self.older = compute, {}, {}
+        self.size, self.passing = 0, []
 
     def learn(self, pieces: set) -> dict:
-        """Make ``recent`` hold all the pieces and return it."""
-        if len(self.recent) > REMEMBERED:
-            self.older, self.recent = self.recent, {}
+        """Make ``recent`` hold all the pieces, until the next call at least, and return it."""
+        for piece in self.passing:
+            del self.recent[piece]
+        if self.size > REMEMBERED_BYTES:
+            self.older, self.recent, self.size = self.recent, {}, 0
         missing = []
         for piece in pieces.difference(self.recent):
             known = self.older.get(piece)
             if known is None:
                 missing.append(piece)
             else:
-                self.recent[piece] = known
+                self._keep(piece, known)
+        self.passing = [piece for piece in missing if len(piece) > LONG_PIECE]
         for k in range(0, len(missing), BATCH_PIECES):
             part = missing[k : k + BATCH_PIECES]
-            self.recent.update(zip(part, self.compute(part)))
+            for piece, result in zip(part, self.compute(part)):
+                self._keep(piece, result)
         return self.recent
 
+    def _keep(self, piece: Any, result: Any) -> None:
+        self.recent[piece] = result
+        if len(piece) <= LONG_PIECE:
+            self.size += sys.getsizeof(piece) + sys.getsizeof(result) + 100  # and its place in the dictionary
+
 
 def split_safely(text: str) -> list[str]:
     """Cut before each single space that stands between words.
@@ -86,7 +99,8 @@ def piece_lengths(path: str) -> Memory:
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_tokens) of every text, without added special tokens.
 
-    For byte-level tokenizers.  Null and empty texts have no tokens.  Only
+    For byte-level tokenizers.  Null and empty texts have no tokens; repeated
+    rows are counted one by one, and an empty table gives an empty result.  Only
     lengths leave the Arrow function.
     """
 
