@@ -4,11 +4,15 @@ No document has to be marked as bad.  With the share of good documents in the
 corpus (the class prior), the error on bad ones can be estimated as the error on
 unlabelled text less what its good part contributes.  That estimate is kept from
 turning negative, which would otherwise reward overfitting, and the sum of both
-errors is minimised by gradient descent.
+errors is minimised by gradient descent.  The prior is estimated as well: among
+the texts that look best there are hardly any bad ones, so there unlabelled texts
+are as many as their good part.
 
 The model adds up one weight per feature and value range.  It is fitted on at
 most ``MAX_FIT_ROWS`` rows of each kind; scoring reads every text in full and
-moves nothing between tasks.  Null texts are scored as empty ones.
+moves nothing between tasks.  Null texts are scored as empty ones, and repeated
+rows get equal scores.  Without two labelled good documents, as in an empty table, no
+model is fitted and every score is 0.5.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ RANGES = 12
 STEPS = 400
 RATE = 0.2
 DECAY = 1e-4
+MAX_PRIOR = 0.99
 REPEAT_WORDS = 4
 
 _UPPER, _DIGIT, _LETTER = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
@@ -129,21 +134,43 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> Model:
     return Model(cuts, theta[:-1], float(theta[-1]))
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, from how both spread over a score.
+
+    Models tell positives from unlabelled texts on one half of each and score the
+    other half.  Of any set of texts, the unlabelled sample holds at least the prior
+    times the share that the positives have there, so the least ratio over all sets
+    of best scores bounds the prior, and meets it where no bad text scores as high.
+    Each ratio is given one standard error, as the least of many is too small.
+    """
+    scores = [np.zeros(len(x)) for x in (positives, unlabelled)]
+    for half in (0, 1):
+        model = fit(positives[half::2], unlabelled[half::2], 0.5)
+        for found, x in zip(scores, (positives, unlabelled)):
+            found[1 - half :: 2] = model.score(x[1 - half :: 2])
+    good, mixed = (np.sort(x) for x in scores)
+    cuts = np.quantile(good, np.linspace(0, 0.9, 91))
+    above_good, above_mixed = (1 - np.searchsorted(x, cuts) / len(x) for x in (good, mixed))
+    error = np.sqrt(above_mixed * (1 - above_mixed) / len(mixed) + above_good * (1 - above_good) / len(good))
+    return float(np.clip(np.min((above_mixed + error) / above_good), 0.01, MAX_PRIOR))
+
+
 def _some_rows(rows: DataFrame, id_col: str, most: int) -> DataFrame:
-    """All rows, or about ``most`` of them chosen by a hash of the id."""
-    count = rows.count()
-    share = min(1.0, most / max(count, 1))
-    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    """The ``most`` rows whose ids have the smallest hashes; rows without an id are left out."""
+    known = rows.where(F.col(id_col).isNotNull())
+    hashed = known.select(F.xxhash64(id_col).alias("hash"))
+    last = hashed.orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    return known.where(F.xxhash64(id_col) <= F.lit(last).cast("long"))
 
 
-def _features_of(docs: DataFrame, text_col: str) -> np.ndarray:
+def _features_of(docs: DataFrame, text_col: str, most: int) -> np.ndarray:
     """Feature rows of a bounded sample, computed in the tasks that read the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([pa.array(list(features(part.column("text"))), pa.list_(pa.float64()))], ["x"])
 
-    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "x array<double>").collect()
+    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "x array<double>").limit(most).collect()
     return np.array([r["x"] for r in rows], float).reshape(len(rows), -1)
 
 
@@ -153,19 +180,14 @@ def train(
 ) -> Model | None:
     """Fit on labelled good documents and on other texts; None if there are no good ones.
 
-    The class prior is the share of good documents among all labelled ones.
+    Labels of bad documents are not used.
     """
-    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    counts = known.agg(F.count(F.lit(1)), F.sum(F.col(label_col).cast("int"))).first()
-    if not counts[1]:
-        return None
-    prior = min(counts[1] / counts[0], 0.99)
-    good = _some_rows(known.where(F.col(label_col) == 1).select(id_col), id_col, max_rows)
-    positives = _features_of(docs.join(F.broadcast(good.distinct()), id_col, "left_semi"), text_col)
-    unlabelled = _features_of(_some_rows(docs, id_col, max_rows), text_col)
-    if not len(positives) or not len(unlabelled):
+    good = _some_rows(labels.where(F.col(label_col) == 1).select(id_col).distinct(), id_col, max_rows)
+    positives = _features_of(docs.join(good, id_col, "left_semi"), text_col, max_rows)
+    unlabelled = _features_of(_some_rows(docs, id_col, max_rows), text_col, max_rows)
+    if len(positives) < 2 or len(unlabelled) < 2:
         return None
-    return fit(positives, unlabelled, prior)
+    return fit(positives, unlabelled, estimate_prior(positives, unlabelled))
 
 
 def score(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
