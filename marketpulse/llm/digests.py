@@ -3,10 +3,8 @@
 Triplets of bytes, taken at several spacings, are hashed into buckets and
 counted.  Each bucket is written down as the quarter it falls into when buckets
 are ranked by count, together with the logarithm of the text's length.  Similar
-texts have similar counts and so digests that differ in few places.  Triplets of
-neighbouring bytes tell short texts apart; they are taken only from a text's
-start, as over whole texts they are much the same in any document.  The
-difference of two digests is bounded, which turns it into a likeness from 0 to 1.
+texts have similar counts and so digests that differ in few places.  The difference
+of two digests is bounded, which turns it into a likeness from 0 to 1.
 
 Null and empty texts have the digest of no triplets at all.  Equal texts always
 have equal digests.
@@ -19,40 +17,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.words import slices
+from marketpulse.session import stored
 
 BUCKETS = 1024
-#: Distances of the second and third byte from the first.  Wide triplets reach into the next word.
-SPACINGS = ((3, 7), (5, 11))
-#: Bytes at a text's start whose neighbours are counted as well.
-START_BYTES = 16
+#: Distances of the second and third byte from the first.  Neighbours tell short texts apart; wide triplets reach into the next word.
+SPACINGS = ((1, 2), (3, 7), (5, 11))
 LENGTH_STEPS = 256
 #: Share of the difference that the lengths can make up.
 LENGTH_WEIGHT = 0.1
 #: Documents whose order one task works out.
 RANGE_DOCUMENTS = 20_000
 
-_TABLES = np.random.Generator(np.random.PCG64(3)).integers(0, BUCKETS, (len(SPACINGS) + 1, 3, 256), dtype=np.uint16)
+_TABLES = np.random.Generator(np.random.PCG64(3)).integers(0, BUCKETS, (len(SPACINGS), 3, 256), dtype=np.uint16)
 
 
 def digest(text: str) -> bytes:
     """Two bits per bucket, then one byte for the length."""
     encoded = text.encode()
-    data = np.frombuffer(encoded, np.uint8)
     # padded, so that a single byte makes triplets too
-    start = np.frombuffer(b"\0\0" + encoded[:START_BYTES] + b"\0\0" if encoded else b"", np.uint8)
+    data = np.frombuffer(b"\0\0" + encoded + b"\0\0" if encoded else b"", np.uint8)
     counts = np.zeros(BUCKETS, np.int64)
-    for part, (second, third), (a, b, c) in zip((data, data, start), (*SPACINGS, (1, 2)), _TABLES):
-        n = len(part) - third
+    for (second, third), (a, b, c) in zip(SPACINGS, _TABLES):
+        n = len(data) - third
         if n > 0:
-            counts += np.bincount(a[part[:n]] ^ b[part[second : second + n]] ^ c[part[third:]], minlength=BUCKETS)
+            counts += np.bincount(a[data[:n]] ^ b[data[second : second + n]] ^ c[data[third:]], minlength=BUCKETS)
     cuts = np.sort(counts)[[BUCKETS // 4, BUCKETS // 2, 3 * BUCKETS // 4]]
     quarter = (counts[:, None] > cuts).sum(axis=1).astype(np.uint8)
     packed = quarter[0::4] | quarter[1::4] << 2 | quarter[2::4] << 4 | quarter[3::4] << 6
-    return packed.tobytes() + bytes([min(LENGTH_STEPS - 1, round(12 * math.log1p(len(data))))])
+    return packed.tobytes() + bytes([min(LENGTH_STEPS - 1, round(12 * math.log1p(len(encoded))))])
 
 
 def likeness(a: bytes, b: bytes) -> float:
@@ -104,14 +100,12 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
         return pd.Series(np.searchsorted(edges, keys.to_numpy(np.int64), side="left").astype(np.int32))
 
     placed = keyed.withColumn("bucket", range_of("key")) if cuts else keyed.withColumn("bucket", F.lit(0))
-    # one row per range reaches the driver
-    heads = sorted((tuple(r) for r in placed.groupBy("bucket").agg(F.max("key")).collect()), reverse=True)
-    lent = {heads[(k + 1) % len(heads)][1]: heads[k][0] for k in range(len(heads))}
-    if not lent:
-        return placed.select("bucket", F.lit(False).alias("borrowed"), "id", "text", "key")
-    to = F.create_map(*[F.lit(x) for pair in lent.items() for x in pair])
-    copies = F.when(F.col("key").isin(*lent), F.array("bucket", F.element_at(to, F.col("key")))).otherwise(F.array("bucket"))
-    return placed.select(F.posexplode(copies).alias("copy", "bucket"), "id", "text", "key").select(
+    heads = stored(placed.groupBy("bucket").agg(F.max("key").alias("key")), "range-heads")  # one row per range
+    last = heads.agg(F.min_by("bucket", "key")).first()[0]
+    before = F.lag("bucket", 1, last).over(Window.orderBy(F.desc("key")))
+    lent = placed.join(heads.select("key", before.alias("lent_to")), "key", "left")
+    copies = F.array_compact(F.array("bucket", "lent_to"))
+    return lent.select(F.posexplode(copies).alias("copy", "bucket"), "id", "text", "key").select(
         "bucket", (F.col("copy") > 0).alias("borrowed"), "id", "text", "key"
     )
 

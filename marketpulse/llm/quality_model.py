@@ -34,6 +34,8 @@ STEPS = 400
 RATE = 0.2
 DECAY = 1e-4
 MAX_PRIOR = 0.99
+#: How far off an estimated prior may be.
+PRIOR_ERROR = 0.03
 REPEAT_WORDS = 4
 
 _UPPER, _DIGIT, _LETTER = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
@@ -107,12 +109,14 @@ def _ranges(values: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
     return np.hstack([np.eye(len(c) + 1)[np.searchsorted(c, v, side="left")] for c, v in zip(cuts, values.T)])
 
 
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> Model:
+def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> Model:
     """Minimise ``prior * E+[loss(good)] + max(0, Eu[loss(bad)] - prior * E+[loss(bad)])`` with the logistic loss.
 
     While the second part is below zero its gradient is reversed, which undoes
-    the overfitting that made it so.
+    the overfitting that made it so.  Without a prior the model only tells the two
+    samples apart.
     """
+    share, weight = (0.0, 1.0) if prior is None else (prior, prior)
     both = np.vstack([positives, unlabelled])
     shares = np.linspace(0, 1, RANGES + 1)[1:-1]
     # the ends of both samples get ranges of their own: bad texts are few and far out
@@ -123,14 +127,18 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> Model:
     theta, mean, square = np.zeros((3, good.shape[1]))
     for step in range(1, STEPS + 1):
         p_good, p_mixed = (1 / (1 + np.exp(-np.clip(x @ theta, -30, 30))) for x in (good, mixed))
-        bad_part = -np.log1p(-np.minimum(p_mixed, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(p_good, 1 - 1e-12)).mean()
-        bad_slope = mixed.T @ p_mixed / len(mixed) - prior * (good.T @ p_good) / len(good)
-        slope = -bad_slope if bad_part < 0 else bad_slope + prior * (good.T @ (p_good - 1)) / len(good)
+        bad_part = -np.log1p(-np.minimum(p_mixed, 1 - 1e-12)).mean() + share * np.log1p(-np.minimum(p_good, 1 - 1e-12)).mean()
+        bad_slope = mixed.T @ p_mixed / len(mixed) - share * (good.T @ p_good) / len(good)
+        slope = -bad_slope if bad_part < 0 else bad_slope + weight * (good.T @ (p_good - 1)) / len(good)
         slope[:-1] += DECAY * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    # the prior also says where good texts begin: there the score is to be one half
-    theta[-1] -= np.quantile(mixed @ theta, 1 - prior)
+    if prior is not None:  # it also says about where good texts begin: the score is one half in the widest gap there
+        scores = np.sort(mixed @ theta)
+        first, last = (int(np.clip(1 - prior + side * PRIOR_ERROR, 0, 1) * (len(scores) - 1)) for side in (-1, 1))
+        near = scores[first : last + 2]
+        gap = int(np.argmax(np.diff(near)))
+        theta[-1] -= near[gap : gap + 2].mean()
     return Model(cuts, theta[:-1], float(theta[-1]))
 
 
@@ -145,7 +153,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     """
     scores = [np.zeros(len(x)) for x in (positives, unlabelled)]
     for half in (0, 1):
-        model = fit(positives[half::2], unlabelled[half::2], 0.5)
+        model = fit(positives[half::2], unlabelled[half::2], None)
         for found, x in zip(scores, (positives, unlabelled)):
             found[1 - half :: 2] = model.score(x[1 - half :: 2])
     good, mixed = (np.sort(x) for x in scores)
@@ -171,7 +179,7 @@ def _features_of(docs: DataFrame, text_col: str, most: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(list(features(part.column("text"))), pa.list_(pa.float64()))], ["x"])
 
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "x array<double>").limit(most).collect()
-    return np.array([r["x"] for r in rows], float).reshape(len(rows), -1)
+    return np.array([r["x"] for r in rows], float)
 
 
 def train(

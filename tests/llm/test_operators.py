@@ -265,3 +265,78 @@ def test_quality_model_tells_junk_without_seeing_it_marked(spark, empty):
     assert right >= 114
     assert quality_model.train(docs, labels.where("quality = 0")) is None
     assert quality_model.score(empty, None).count() == 0
+
+
+def test_a_long_text_without_parts_is_hashed_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PART_EDGES", 7)
+    passage = [f"p{k}" for k in range(40)]
+    rows = [(1, " ".join(["a", *passage])), (2, " ".join([*[f"x{k}" for k in range(30)], *passage, "end"]))]
+    left = {r.doc_id: r.kept_text for r in repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: rows[0][1], 2: " ".join([*[f"x{k}" for k in range(30)], "end"])}
+
+
+def test_word_hashes_do_not_depend_on_the_step():
+    import pyarrow as pa
+
+    from marketpulse.llm.words import find_words, utf8, word_hashes
+
+    texts = pa.array(["one two three", None, "", "four", " five  six ", "x" * 50, "größe 漢字 one"])
+    whole = find_words(*utf8(texts))
+    for step in (1, 3, 16, 1000):
+        hashes, first = word_hashes(*utf8(texts), step)
+        assert (hashes == whole.hashes()).all() and (first == whole.first).all()
+
+
+def test_many_short_examples_pack_without_padding():
+    pieces, rest = packing.pack(np.full(100_000, 3), np.zeros(100_000, np.int64), packing.Limits(), True)
+    assert rest == [] and sum(p.length for p in pieces) == 300_000
+    assert pieces[-1].sequence + 1 <= 300_000 / 2048 + 6
+
+
+def test_packing_keeps_all_limits_when_prompts_bear_no_loss():
+    random = np.random.default_rng(4)
+    lengths = random.integers(1, 900, 600)
+    prompts = np.minimum(lengths - 1, random.integers(0, 400, 600))
+    limits = packing.Limits(tokens=512, segments=5, loss_tokens=300)
+    pieces, rest = packing.pack(lengths, prompts, limits, False)
+    placed, sequences = [0] * 600, {}
+    for p in pieces:
+        assert p.start == placed[p.example]
+        placed[p.example] += p.length
+        sequences.setdefault(p.sequence, []).append((p.length, 1, max(0, p.start + p.length - max(p.start, prompts[p.example]))))
+    assert all((np.sum(s, axis=0) <= limits).all() for s in sequences.values())
+    assert dict(rest) == {i: at for i, at in enumerate(placed) if at < lengths[i]}
+
+
+def test_remembered_pieces_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10_000)
+    memory = tokens.Memory(lambda pieces: [len(p) for p in pieces])
+    for k in range(50):
+        pieces = {f"{k}-{n}" for n in range(30)} | {f"{k}" * 1000, "often"}
+        assert all(memory.learn(pieces)[p] == len(p) for p in pieces)
+        assert len(memory.recent) + len(memory.older) < 200
+    assert sum(len(p) > tokens.LONG_PIECE for p in [*memory.recent, *memory.older]) == 1
+
+
+def test_texts_full_of_addresses_take_linear_time(spark):
+    text = "é " + " ".join(f"10.{i % 256}.{i // 256 % 256}.7" for i in range(100_000))  # invented addresses
+    found = personal_data.redact(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.text == "é " + " ".join(["<IP>"] * 100_000)
+
+
+def test_common_word_pairs_make_no_notice(spark):
+    found = license_scan.find_licenses(spark.createDataFrame([(1, "of the " * 60)], "doc_id long, text string")).first()
+    assert found.found == []
+
+
+def test_the_class_prior_is_estimated():
+    random = np.random.default_rng(5)
+    good, bad = random.normal(0, 1, (20_000, 3)), random.normal(3, 1, (20_000, 3))
+    for prior in (0.3, 0.6, 0.9):
+        mixed = np.vstack([good[: int(8000 * prior)], bad[: 8000 - int(8000 * prior)]])
+        assert abs(quality_model.estimate_prior(good[10_000:], random.permutation(mixed)) - prior) < 0.06
+
+
+def test_rows_without_ids_do_not_fill_the_sample(spark):
+    docs = spark.createDataFrame([(None if k % 2 else k, "text") for k in range(100)], "doc_id long, text string")
+    assert quality_model._some_rows(docs, "doc_id", 10).count() == 10
