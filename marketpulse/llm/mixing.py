@@ -194,7 +194,8 @@ def mix_sources(
         "row", "id", "size", "number", "block", (start - F.col("at")).alias("start"), (end - start).alias("length"),
         (start - F.col("block") * block_words).alias("skipped"),
     )
-    taken = parts.join(drawn, ["number", "block"]).withColumn("length", F.least("length", F.col("words") - F.col("skipped")))
+    # Spark takes the slots for few, as they are laid out from few sources; they must not be broadcast
+    taken = parts.join(drawn.hint("merge"), ["number", "block"]).withColumn("length", F.least("length", F.col("words") - F.col("skipped")))
     return laid, taken.where(F.col("length") > 0).select("row", "id", "size", "shard", "epoch", "start", "length")
 
 
