@@ -279,3 +279,33 @@ def listing_key_conflicts(raw_listings: DataFrame) -> DataFrame:
         "record_id", "item_id", "collected_at", "partition_date", conflict.alias("conflict"),
         (conflict == "none").alias("safe"),
     )
+
+
+def category_price_index(valid: DataFrame, lowest: float = 0.01, highest: float = 100_000.0) -> DataFrame:
+    """Each category's price level from week to week, every item compared only with itself.
+
+    A series (category, item, currency) has one price a week, its last one.  The
+    series priced in a week and in the category's week before give a geometric
+    mean of price changes; the index chains these means.  Prices outside the given
+    bounds are left out.  Windows run over the weeks of a category, which the
+    calendar bounds.
+    """
+    weekly = (
+        valid.where(F.col("price").between(lowest, highest))
+        .groupBy("category", "item_id", F.upper("currency").alias("currency"), F.trunc(F.col("collected_at").cast("date"), "week").alias("week_start"))
+        .agg(F.max_by("price", F.struct("collected_at", "record_id")).alias("price"))
+    )
+    by_week = Window.partitionBy("category").orderBy("week_start")
+    weeks = weekly.select("category", "week_start").distinct().withColumn("previous_week", F.lag("week_start").over(by_week))
+    before = weekly.withColumnsRenamed({"week_start": "previous_week", "price": "price_before"})
+    changes = (
+        weekly.join(weeks, ["category", "week_start"])
+        .join(before, ["category", "item_id", "currency", "previous_week"])
+        .groupBy("category", "week_start")
+        .agg(F.count(F.lit(1)).alias("matched_items"), F.avg(F.log(F.col("price") / F.col("price_before"))).alias("log_change"))
+    )
+    chained = F.sum(F.coalesce("log_change", F.lit(0.0))).over(by_week)
+    return weeks.join(changes, ["category", "week_start"], "left").select(
+        "category", "week_start", "previous_week", F.coalesce("matched_items", F.lit(0)).alias("matched_items"),
+        F.exp("log_change").alias("price_ratio"), (F.exp(chained) * 100).alias("price_index"),
+    )

@@ -451,3 +451,28 @@ def period_start(period: str, as_of: dt.datetime) -> dt.datetime | None:
     if period in PERIOD_MONTHS:
         return _minus_months(as_of, PERIOD_MONTHS[period])
     raise ValueError(f"unknown period {period!r}")
+
+
+def symbol_performance(bars: DataFrame) -> DataFrame:
+    """Per symbol, return, volatility and deepest fall over the bars given.
+
+    Closes that are not positive finite numbers are ignored; of a bar delivered
+    twice the greater close counts.
+    """
+    close = F.col("close_price")
+    closes = bars.where((close > 0) & (close < float("inf"))).groupBy("symbol", "bar_date").agg(F.max(close).alias("close"))
+    by_date = Window.partitionBy("symbol").orderBy("bar_date")
+    moves = closes.select(
+        "symbol", "bar_date", "close",
+        (F.col("close") / F.lag("close").over(by_date) - 1).alias("gain"),
+        (F.col("close") / F.max("close").over(by_date) - 1).alias("below_top"),
+    )
+    found = moves.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bar_count"),
+        F.min_by("close", "bar_date").alias("first_close"),
+        F.max_by("close", "bar_date").alias("last_close"),
+        F.when(F.count("gain") > 1, F.stddev_samp("gain")).alias("volatility"),
+        F.min("below_top").alias("max_drawdown"),
+    )
+    gain = (F.col("last_close") / F.col("first_close") - 1).alias("total_return")
+    return found.select("symbol", "bar_count", "first_close", "last_close", gain, "volatility", "max_drawdown")

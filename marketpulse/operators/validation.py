@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.functions.columns import count_where, run_time
+from marketpulse.functions.columns import count_where, nan_to_null, run_time
 from marketpulse.operators.rules import (
     CRITICAL,
     ERROR,
@@ -29,6 +29,7 @@ from marketpulse.operators.rules import (
     QUOTE_RULES,
     SEVERITIES,
     STOCK_SOURCE,
+    BLOCKING,
     WARNING,
     Rule,
 )
@@ -76,6 +77,8 @@ def issue_rows(checked: DataFrame, rules: Sequence[Rule], with_details: bool = F
         if with_details:
             present = rule.field in checked.columns
             value = F.col(rule.field).cast("string") if present else F.lit(None).cast("string")
+            if present and dict(checked.dtypes)[rule.field] in ("double", "float"):
+                value = nan_to_null(rule.field).cast("string")
             fields += [rule.message(checked).alias("message"), value.alias("value")]
         entries.append(F.when(F.col(check_name(i)), F.struct(*fields)))
     exploded = checked.select("record_id", "partition_date", F.explode(F.array(*entries)).alias("issue"))
@@ -87,7 +90,7 @@ def metric_aggregates(rules: Sequence[Rule]) -> list[Column]:
     by_severity = {s: _flag_sum(rules, lambda r, s=s: r.severity == s) for s in SEVERITIES}
     return [
         F.count(F.lit(1)).alias("total_records"),
-        count_where(~F.col(BLOCKED)).alias("valid_records"),
+        count_where(_flag_sum(rules, lambda r: r.severity in BLOCKING) == 0).alias("valid_records"),
         F.sum(by_severity[CRITICAL]).cast("bigint").alias("critical_issues"),
         F.sum(by_severity[ERROR]).cast("bigint").alias("error_issues"),
         F.sum(by_severity[WARNING]).cast("bigint").alias("warning_issues"),
@@ -115,7 +118,8 @@ def finish_metrics(daily: DataFrame, source: str) -> DataFrame:
 def quality_metrics(checked: DataFrame, rules: Sequence[Rule], source: str) -> DataFrame:
     """Per-day quality metrics of a checked table.
 
-    ``valid_records`` counts rows without a blocking issue; the severity
+    ``valid_records`` counts rows without an error or critical issue, also where
+    such an issue does not keep the row out of the validated table; the severity
     columns count issues.  ``quality_score`` is 100 times valid over total and
     ``generated_at`` is the day's run time.
     """
@@ -168,17 +172,18 @@ def all_metrics(raw_listings: DataFrame, quotes: DataFrame) -> DataFrame:
     return listing_metrics(raw_listings).unionByName(quote_metrics(quotes))
 
 
-def with_day_score(valid: DataFrame, metrics: DataFrame) -> DataFrame:
+def day_scores(checked: DataFrame) -> DataFrame:
+    """Per day, the share of rows that nothing keeps out of the validated table, and the run time."""
+    kept = F.lit(100.0) * count_where(~F.col(BLOCKED)) / F.count(F.lit(1))
+    return checked.groupBy("partition_date").agg(kept.alias("validation_score")).withColumn("validation_timestamp", run_time("partition_date"))
+
+
+def with_day_score(valid: DataFrame, scores: DataFrame) -> DataFrame:
     """Attach the day's score and run time to validated rows.
 
-    The metrics hold one row per day, so the broadcast side is bounded by the
+    The scores hold one row per day, so the broadcast side is bounded by the
     number of calendar days, not by the data volume.
     """
-    scores = metrics.select(
-        "partition_date",
-        F.col("quality_score").alias("validation_score"),
-        F.col("generated_at").alias("validation_timestamp"),
-    )
     return valid.join(F.broadcast(scores), "partition_date", "left")
 
 

@@ -140,13 +140,13 @@ listing_metric_rows AS (
 ),
 quote_metric_rows AS (
   SELECT 'stock_data' AS source, f.partition_date, count(*)::BIGINT AS total_records,
-         count(*) FILTER (WHERE NOT blocked)::BIGINT AS valid_records,
-         count(*) FILTER (WHERE blocked)::BIGINT AS invalid_records,
+         count(*) FILTER (WHERE NOT (blocked OR c_currency_required))::BIGINT AS valid_records,
+         count(*) FILTER (WHERE blocked OR c_currency_required)::BIGINT AS invalid_records,
          coalesce((SELECT count(*) FROM quote_issue_rows i WHERE i.partition_date = f.partition_date AND severity = 'critical'), 0)::BIGINT AS critical_issues,
          coalesce((SELECT count(*) FROM quote_issue_rows i WHERE i.partition_date = f.partition_date AND severity = 'error'), 0)::BIGINT AS error_issues,
          coalesce((SELECT count(*) FROM quote_issue_rows i WHERE i.partition_date = f.partition_date AND severity = 'warning'), 0)::BIGINT AS warning_issues,
          coalesce((SELECT count(*) FROM quote_issue_rows i WHERE i.partition_date = f.partition_date AND severity = 'info'), 0)::BIGINT AS info_issues,
-         100.0 * (count(*) FILTER (WHERE NOT blocked))::DOUBLE / count(*) AS quality_score,
+         100.0 * (count(*) FILTER (WHERE NOT (blocked OR c_currency_required)))::DOUBLE / count(*) AS quality_score,
          CAST(f.partition_date AS TIMESTAMP) + INTERVAL 1 DAY AS generated_at
   FROM quote_flagged f GROUP BY f.partition_date
 ),

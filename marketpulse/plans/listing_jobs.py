@@ -242,3 +242,24 @@ marked AS (
   FROM firsts
 )
 SELECT *, conflict = 'none' AS safe FROM marked"""
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's price level from week to week, whatever the mix of its listings."""
+    return listings.category_price_index(validation.valid_listings(read_table(spark, data_dir, RAW_LISTINGS)))
+
+
+CATEGORY_PRICE_INDEX_SQL = (
+    "WITH "
+    + LISTING_CHECKS_SQL
+    + """,
+p AS (SELECT category, item_id, upper(currency) AS cur, CAST(date_trunc('week', collected_at) AS DATE) AS w,
+             arg_max(price, {'a': collected_at, 'b': record_id}) AS price
+      FROM valid_listings WHERE price BETWEEN 0.01 AND 100000 GROUP BY ALL),
+w AS (SELECT category, w, lag(w) OVER (PARTITION BY category ORDER BY w) AS pw FROM (SELECT DISTINCT category, w FROM p)),
+c AS (SELECT w.category, w.w, w.pw, count(b.price) AS n, avg(ln(a.price / b.price)) AS l
+      FROM w JOIN p a ON a.category = w.category AND a.w = w.w
+      LEFT JOIN p b ON b.category = w.category AND b.w = w.pw AND b.item_id = a.item_id AND b.cur = a.cur GROUP BY ALL)
+SELECT category, w AS week_start, pw AS previous_week, n::BIGINT AS matched_items, exp(l) AS price_ratio,
+       100 * exp(sum(coalesce(l, 0)) OVER (PARTITION BY category ORDER BY w)) AS price_index FROM c"""
+)

@@ -386,3 +386,23 @@ FROM price_bars
 WHERE symbol IN (SELECT symbol FROM watchlist)
   AND bar_date <= (SELECT max(bar_date) FROM price_bars)
   AND bar_date >= (SELECT max(bar_date) FROM price_bars) - INTERVAL 1 MONTH"""
+
+
+def symbol_performance(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, period: str = "1mo", as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Return, volatility and deepest fall of each symbol (all by default) over a look-back period."""
+    bars = _table(spark, data_dir, PRICE_BARS)
+    as_of = as_of or last_bar_time(spark, data_dir) or dt.datetime(1970, 1, 1)
+    chosen = market.chosen_symbols(spark, symbols, bars.select("symbol").distinct())
+    return market.symbol_performance(scan_bars(bars, chosen, period, as_of))
+
+
+SYMBOL_PERFORMANCE_SQL = """
+WITH b AS (SELECT symbol, bar_date, max(close_price) AS c FROM price_bars
+           WHERE close_price > 0 AND isfinite(close_price) AND bar_date >= (SELECT max(bar_date) FROM price_bars) - INTERVAL 1 MONTH
+           GROUP BY ALL),
+m AS (SELECT *, c / lag(c) OVER w - 1 AS g, c / max(c) OVER w - 1 AS below FROM b WINDOW w AS (PARTITION BY symbol ORDER BY bar_date))
+SELECT symbol, count(*)::BIGINT AS bar_count, arg_min(c, bar_date) AS first_close, arg_max(c, bar_date) AS last_close,
+       arg_max(c, bar_date) / arg_min(c, bar_date) - 1 AS total_return, stddev_samp(g) AS volatility, min(below) AS max_drawdown
+FROM m GROUP BY symbol"""

@@ -1,5 +1,5 @@
-"""Jobs that store tables: ingestion, conforming, validation, the daily run,
-retention and the current-item merge.
+"""Jobs that store tables: ingestion, conforming, validation, the daily run and
+the current-item merge.
 
 Each job writes into a store folder (a fresh one under the shared checkpoint
 root unless the caller names one) and returns what it reads back.  Day tables
@@ -51,11 +51,11 @@ QUOTE_STATUS_COLUMNS = ("record_id", "partition_date", "stored", "reject_reason"
 def ingest_quotes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit distinct landed quotes to the stored types; store those that fit, set aside the rest."""
     store = store_for(spark, "ingest_quotes", store)
-    fitted = conform.conform_quotes(validation.distinct_quotes(read_table(spark, data_dir, QUOTES)))
-    kept = fitted.where(F.col("stored")).drop("stored", "reject_reason")
-    rejects = fitted.where(~F.col("stored")).drop("stored")
-    write_days(kept, store, "raw_stock_data", processed=fitted)
-    write_days(rejects, store, "quote_rejects", processed=fitted)
+    quotes = validation.distinct_quotes(read_table(spark, data_dir, QUOTES))
+    fitted = conform.conform_quotes(quotes)
+    kept, rejects = conform.stored_quotes(fitted), conform.rejected_quotes(fitted, quotes.columns)
+    write_days(kept, store, "raw_stock_data", processed=quotes)
+    write_days(rejects, store, "quote_rejects", processed=quotes)
     back_kept = read_stored(spark, store, "raw_stock_data", kept).select(
         "record_id", DAY, F.lit(True).alias("stored"), F.lit(None).cast("string").alias("reject_reason")
     )
@@ -71,21 +71,16 @@ CONFORMED_LISTING_COLUMNS = ("record_id", "stored", "reject_reason", "price", "s
 def conform_listings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit raw listings to the stored types; rows that fit are stored, rejects keep their reason."""
     store = store_for(spark, "conform_listings", store)
-    fitted = conform.conform_listings(read_table(spark, data_dir, RAW_LISTINGS))
-    view = fitted.select(
-        "record_id",
-        "stored",
-        "reject_reason",
-        F.col("stored_price").alias("price"),
-        F.col("stored_shipping_cost").alias("shipping_cost"),
-        F.col("stored_end_time").alias("end_time"),
-        F.col("stored_currency").alias("currency"),
-        DAY,
-    )
-    write_days(view.where(F.col("stored")), store, "listings", processed=view)
-    write_days(view.where(~F.col("stored")), store, "listing_rejects", processed=view)
-    back = read_stored(spark, store, "listings", view).unionByName(read_stored(spark, store, "listing_rejects", view))
-    return back.select(*CONFORMED_LISTING_COLUMNS)
+    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    fitted = conform.conform_listings(raw)
+    kept, rejects = conform.stored_listings(fitted, raw.columns), fitted.where(~F.col("stored")).drop("stored")
+    write_days(kept, store, "listings", processed=raw)
+    write_days(rejects, store, "listing_rejects", processed=raw)
+    reason = F.lit(None).cast("string").alias("reject_reason")
+    back = read_stored(spark, store, "listings", kept).select("record_id", F.lit(True).alias("stored"), reason, *CONFORMED_LISTING_COLUMNS[3:])
+    typed = [F.col(f"stored_{c}").alias(c) for c in CONFORMED_LISTING_COLUMNS[3:]]
+    set_aside = read_stored(spark, store, "listing_rejects", rejects).select("record_id", F.lit(False).alias("stored"), "reject_reason", *typed)
+    return back.unionByName(set_aside)
 
 
 def _validate(
@@ -97,11 +92,12 @@ def _validate(
     warn_low_scores(stored_metrics)
     raw_columns = [c for c in checked.columns if not c.startswith("_check_") and c != validation.BLOCKED]
     valid = checked.where(~F.col(validation.BLOCKED)).select(*raw_columns)
-    write_days(validation.with_day_score(valid, stored_metrics), store, valid_table, processed=checked)
+    scored = validation.with_day_score(valid, validation.day_scores(checked))
+    write_days(scored, store, valid_table, processed=checked)
     quarantine = validation.quarantine_rows(checked, rules).select(*raw_columns, "blocking_rules", "issue_count")
     write_days(quarantine, store, quarantine_table, processed=checked)
     write_days(validation.issue_rows(checked, rules, with_details=True), store, issues_table, processed=checked)
-    return validation.with_day_score(valid, stored_metrics)
+    return scored
 
 
 def validate_listings_daily(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -199,6 +195,13 @@ def stored_daily_summary(checked_listings: DataFrame, checked_quotes: DataFrame,
     )
 
 
+def daily_summaries(raw: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The rows that the daily run stores as summaries, one per day."""
+    return stored_daily_summary(
+        validation.checked_listings(raw), validation.checked_quotes(quotes), validation.all_metrics(raw, quotes)
+    ).select(*DAILY_SUMMARY_COLUMNS)
+
+
 DAILY_SUMMARY_SCHEMA = (
     "partition_date date, products_collected bigint, stocks_collected bigint, avg_product_price double, "
     "avg_stock_price double, avg_stock_change_percent double, positive_stock_movers bigint, "
@@ -218,8 +221,8 @@ def _completed_days(spark: SparkSession, store: str) -> set[dt.date]:
         return set()
 
 
-def _run_days(spark: SparkSession, raw: DataFrame, quotes: DataFrame, watchlist: DataFrame, store: str) -> None:
-    """One batch of days written from one de-duplication of the quotes.
+def _run_days(spark: SparkSession, raw: DataFrame, quotes: DataFrame, watchlist: DataFrame, store: str, days: DataFrame) -> None:
+    """One batch of days, also those that have lost all rows of a source, written from one de-duplication of the quotes.
 
     The distinct quotes (a shuffle) are kept, memory then disk, while the
     batch's tables are written; listing checks are a narrow projection and are
@@ -229,35 +232,34 @@ def _run_days(spark: SparkSession, raw: DataFrame, quotes: DataFrame, watchlist:
     checked_l = validation.check_rows(raw, LISTING_RULES)
     checked_q = validation.check_rows(distinct, QUOTE_RULES)
     try:
-        _write_day_tables(spark, raw, distinct, checked_l, checked_q, watchlist, store)
+        _write_day_tables(spark, raw, distinct, checked_l, checked_q, watchlist, store, days)
     finally:
         distinct.unpersist()
 
 
-def _write_day_tables(spark, raw, distinct, checked_l, checked_q, watchlist, store) -> None:
-    write_days(raw, store, "raw_products")
-    write_days(distinct, store, "raw_stock_data")
+def _write_day_tables(spark, raw, distinct, checked_l, checked_q, watchlist, store, days) -> None:
+    write_days(raw, store, "raw_products", processed=days)
+    write_days(distinct, store, "raw_stock_data", processed=days)
     metrics = validation.quality_metrics(checked_l, LISTING_RULES, PRODUCT_SOURCE).unionByName(
         validation.quality_metrics(checked_q, QUOTE_RULES, STOCK_SOURCE)
     )
     write_days(metrics, store, "data_quality_metrics")
-    stored_metrics = read_stored(spark, store, "data_quality_metrics", metrics)
+    stored_metrics = read_stored(spark, store, "data_quality_metrics", metrics).join(days, DAY, "left_semi")
     warn_low_scores(stored_metrics)
-    for checked, rules, source, valid_table, quarantine_table in (
-        (checked_l, LISTING_RULES, PRODUCT_SOURCE, "validated_products", "listing_quarantine"),
-        (checked_q, QUOTE_RULES, STOCK_SOURCE, "validated_stock_data", "quote_quarantine"),
+    for checked, rules, valid_table, quarantine_table in (
+        (checked_l, LISTING_RULES, "validated_products", "listing_quarantine"),
+        (checked_q, QUOTE_RULES, "validated_stock_data", "quote_quarantine"),
     ):
         raw_columns = [c for c in checked.columns if not c.startswith("_check_") and c != validation.BLOCKED]
         valid = checked.where(~F.col(validation.BLOCKED)).select(*raw_columns)
-        day_scores = stored_metrics.where(F.col("source") == source)
-        write_days(validation.with_day_score(valid, day_scores), store, valid_table, processed=checked)
+        write_days(validation.with_day_score(valid, validation.day_scores(checked)), store, valid_table, processed=days)
         write_days(
             validation.quarantine_rows(checked, rules).select(*raw_columns, "blocking_rules", "issue_count"),
             store,
             quarantine_table,
-            processed=checked,
+            processed=days,
         )
-    write_days(market.market_summary(distinct, watchlist), store, "market_summary")
+    write_days(market.market_summary(distinct, watchlist), store, "market_summary", processed=days)
     write_days(stored_daily_summary(checked_l, checked_q, stored_metrics), store, "daily_summaries")
 
 
@@ -293,48 +295,13 @@ def daily_collection_run(
     for i in range(0, len(pending), days_per_batch):
         batch = pending[i : i + days_per_batch]
         chosen = F.col(DAY).isin(batch)
-        _run_days(spark, raw.where(chosen), quotes.where(chosen), watchlist, store)
         marks = spark.createDataFrame([(d, True) for d in batch], f"{DAY} date, completed boolean")
+        _run_days(spark, raw.where(chosen), quotes.where(chosen), watchlist, store, marks)
         write_days(marks, store, COMPLETED_DAYS)
     summaries_path = table_location(store, "daily_summaries")
     return spark.read.schema(DAILY_SUMMARY_SCHEMA).parquet(summaries_path).select(*DAILY_SUMMARY_COLUMNS)
 
 
-def retention_cleanup(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, days: int = 30
-) -> DataFrame:
-    """Store the raw tables, then remove their day partitions older than the window.
-
-    ``cutoff`` is the date of ``as_of`` minus ``days``; the cutoff day stays.
-    Rows are counted before removal (every delivered copy counts) and after.
-    The tables are written by this run into a fresh store, and only their own
-    old day folders are removed; validated tables and market summaries are not
-    part of the retained raw data and are never touched.
-    """
-    store = store_for(spark, "retention_cleanup", None)
-    tables = {"raw_listings": read_table(spark, data_dir, RAW_LISTINGS), "quotes": read_table(spark, data_dir, QUOTES)}
-    if as_of is None:
-        last = max(
-            (t.agg(F.max(DAY)).first()[0] for t in tables.values()), key=lambda d: d or dt.date.min
-        ) or dt.date(1970, 1, 1)
-        as_of = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    cutoff = (as_of - dt.timedelta(days=days)).date()
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    rows = []
-    for name, df in tables.items():
-        write_days(df, store, name)
-        stored = read_stored(spark, store, name, df)
-        counts = stored.agg(F.count(F.when(F.col(DAY) < F.lit(cutoff), 1)).alias("removed")).first()
-        old_days = [r[0] for r in stored.where(F.col(DAY) < F.lit(cutoff)).select(DAY).distinct().collect()]
-        for day in old_days:
-            folder = jvm.org.apache.hadoop.fs.Path(f"{table_location(store, name)}/{DAY}={day.isoformat()}")
-            folder.getFileSystem(hadoop_conf).delete(folder, True)
-        kept = read_stored(spark, store, name, df).count()
-        rows.append((name, int(counts["removed"]), int(kept)))
-    return spark.createDataFrame(rows, "table_name string, removed_rows bigint, kept_rows bigint")
-
-
 CURRENT_ITEM_COLUMNS = ("record_id", "title", "price", "seller", "collected_at", DAY)
 
 
@@ -430,10 +397,12 @@ FROM valid_listings v JOIN listing_metric_rows m ON v.partition_date = m.partiti
 VALIDATE_QUOTES_DAILY_SQL = (
     "WITH "
     + ALL_CHECKS_SQL
-    + """
-SELECT v.record_id, v.symbol, v.current_price, v.partition_date, m.quality_score AS validation_score,
-       m.generated_at AS validation_timestamp
-FROM valid_quotes v JOIN quote_metric_rows m ON v.partition_date = m.partition_date"""
+    + """,
+day_scores AS (SELECT partition_date, 100.0 * (count(*) FILTER (WHERE NOT blocked))::DOUBLE / count(*) AS score
+               FROM quote_flagged GROUP BY partition_date)
+SELECT v.record_id, v.symbol, v.current_price, v.partition_date, m.score AS validation_score,
+       CAST(v.partition_date AS TIMESTAMP) + INTERVAL 1 DAY AS validation_timestamp
+FROM valid_quotes v JOIN day_scores m ON v.partition_date = m.partition_date"""
 )
 
 QUALITY_METRICS_TABLE_SQL = "WITH " + ALL_CHECKS_SQL + "\nSELECT * FROM metric_rows"

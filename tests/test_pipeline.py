@@ -88,16 +88,6 @@ def test_conform_rounds_and_rejects(spark):
     assert rows[3].reject_reason == "null:item_id"
 
 
-def test_retention_keeps_the_cutoff_day(spark, small_dir):
-    as_of = dt.datetime(2026, 3, 1)
-    got = {r.table_name: r for r in pipeline_jobs.retention_cleanup(spark, small_dir, as_of=as_of, days=30).collect()}
-    cutoff = dt.date(2026, 1, 30)
-    for name in ("raw_listings", "quotes"):
-        df = spark.read.parquet(table_path(small_dir, name))
-        assert got[name].removed_rows == df.where(F.col("partition_date") < cutoff).count()
-        assert got[name].kept_rows == df.where(F.col("partition_date") >= cutoff).count()
-
-
 def test_current_items_merge_is_idempotent_and_batch_free(spark, small_dir):
     one = normalized_rows(pipeline_jobs.upsert_validated_listings(spark, small_dir, days_per_batch=1000).collect())
     store = tempfile.mkdtemp(prefix="store-", dir="/tmp")
