@@ -22,7 +22,8 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def normalize(value):
+def normalize(value, places: int | None = 6):
+    """Plain Python values; numbers rounded unless ``places`` is None."""
     if value is None:
         return None
     if isinstance(value, bool):
@@ -31,15 +32,17 @@ def normalize(value):
         x = float(value)
         if math.isnan(x):
             return "NaN"
-        return round(x, 6) if abs(x) < 1e9 else float(f"{x:.10g}")
+        if places is None:
+            return x
+        return round(x, places) if abs(x) < 1e9 else float(f"{x:.10g}")
     if isinstance(value, int):
         return value
     if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
+        return tuple(normalize(v, places) for v in value.values())
     if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
+        return tuple(normalize(v, places) for v in value)
     if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
+        return tuple(normalize(v, places) for v in value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
@@ -53,6 +56,11 @@ def normalized_rows(rows) -> list[tuple]:
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=_sort_key)
 
 
+def _ordered(rows) -> list[tuple]:
+    """Unrounded rows in the order of their rounded values, so that rounding never decides whether two are equal."""
+    return [tuple(normalize(v, None) for v in r) for r in sorted(rows, key=lambda r: _sort_key(normalize(v, 4) for v in r))]
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
@@ -67,8 +75,7 @@ def assert_matches_sql(df, sql: str, data_dir: str) -> int:
     """Assert equal column names and equal rows (as multisets); return the row count."""
     cols, expected = duckdb_rows(sql, data_dir)
     assert df.columns == cols, (df.columns, cols)
-    got = normalized_rows(df.collect())
-    want = normalized_rows(expected)
+    got, want = _ordered(df.collect()), _ordered(expected)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for g, w in zip(got, want):
         assert _close(g, w), f"first differing row:\n spark {g}\n sql   {w}"

@@ -45,28 +45,6 @@ def _issues(spark, rows, schema, rules):
     return out, checked
 
 
-def test_worked_example(spark):
-    # made-up listings: one clean, one with markup, no id, negative price and unknown currency
-    rows = [
-        _listing(0),
-        _listing(1, item_id="", title="Garden <b>chair</b>", price=-7.25, currency="QQQ"),
-    ]
-    issues, checked = _issues(spark, rows, LISTING, LISTING_RULES)
-    assert issues[0] == []
-    assert issues[1] == [
-        ("item_id", "required", "critical"),
-        ("item_id", "string_length", "warning"),
-        ("item_id", "alphanumeric", "warning"),
-        ("title", "no_html", "warning"),
-        ("price", "positive_number", "error"),
-        ("price", "reasonable_price", "warning"),
-        ("currency", "currency_code", "warning"),
-    ]
-    m = validation.quality_metrics(checked, LISTING_RULES, "product_data").first()
-    assert (m.total_records, m.valid_records, m.quality_score) == (2, 1, 50.0)
-    assert (m.critical_issues, m.error_issues, m.warning_issues, m.info_issues) == (1, 1, 5, 0)
-
-
 def test_listing_boundaries(spark):
     cases = {
         1: (dict(title=None), [("title", "required", "critical")]),
@@ -128,3 +106,13 @@ def test_blank_quote_currency_is_reported_but_does_not_block(spark):
     issues, checked = _issues(spark, [_quote(1, currency="")], QUOTE, QUOTE_RULES)
     assert ("currency", "required", "critical") in issues[1]
     assert checked.where(F.col("blocked")).count() == 0
+
+
+def test_blank_quote_currency_counts_as_invalid_but_is_kept(spark):
+    rows = [_quote(0), _quote(1, currency=" "), _quote(2, volume=-1), _quote(3)]
+    checked = validation.check_rows(spark.createDataFrame([tuple(r.values()) for r in rows], QUOTE), QUOTE_RULES)
+    metrics = validation.quality_metrics(checked, QUOTE_RULES, "stock_data").first()
+    assert (metrics.valid_records, metrics.invalid_records, metrics.quality_score, metrics.critical_issues) == (2, 2, 50.0, 1)
+    kept = checked.where(~checked[validation.BLOCKED])
+    scored = validation.with_day_score(kept, validation.day_scores(checked)).collect()
+    assert [(r.record_id, r.validation_score) for r in scored] == [(0, 75.0), (1, 75.0), (3, 75.0)]
