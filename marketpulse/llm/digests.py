@@ -30,7 +30,7 @@ LENGTH_STEPS = 256
 #: Share of the difference that the lengths can make up.
 LENGTH_WEIGHT = 0.1
 #: Documents whose order one task works out.
-RANGE_DOCUMENTS = 20_000
+RANGE_DOCUMENTS = 5_000
 
 _TABLES = np.random.Generator(np.random.PCG64(3)).integers(0, BUCKETS, (len(SPACINGS), 3, 256), dtype=np.uint16)
 
