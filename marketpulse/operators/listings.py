@@ -309,3 +309,55 @@ def category_price_index(valid: DataFrame, lowest: float = 0.01, highest: float
         "category", "week_start", "previous_week", F.coalesce("matched_items", F.lit(0)).alias("matched_items"),
         F.exp("log_change").alias("price_ratio"), (F.exp(chained) * 100).alias("price_index"),
     )
+
+
+def mark_refused(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Tell which rows repeat an item and collection time, in ``refused_as``.
+
+    'already_stored' when the key is among the ``known`` ones or an earlier day of
+    ``rows`` has it, 'repeated_in_day' when a row of the same day has it with a
+    smaller record_id, else null.  Keys are reduced before they are compared.
+    """
+    key = ["item_id", "collected_at"]
+    first = rows.groupBy(*key).agg(F.min(F.struct("partition_date", "record_id")).alias("first"))
+    first = first.join(known.select(*key, F.lit(True).alias("stored")), key, "left")
+    reason = F.when(F.col("stored") | (F.col("partition_date") > F.col("first.partition_date")), "already_stored").when(
+        F.col("record_id") > F.col("first.record_id"), "repeated_in_day"
+    )
+    return rows.join(first, key).select(*[rows[c] for c in rows.columns], reason.alias("refused_as"))
+
+
+def first_sightings(valid: DataFrame, known: DataFrame) -> DataFrame:
+    """The landing day on which each item of an ``observed_date`` is first seen, without those ``known`` before."""
+    key = ["observed_date", "item_id"]
+    return valid.groupBy(*key).agg(F.min("partition_date").alias("partition_date")).join(known, key, "left_anti")
+
+
+def restated_days(valid: DataFrame, new_items: DataFrame, before: DataFrame) -> DataFrame:
+    """What is known about each ``observed_date`` after every landing day of ``valid``.
+
+    ``before`` holds earlier statements: the last one of an observed day is where
+    its new ones go on from.  Running totals cover one row per pair of days.
+    """
+    pair = ["observed_date", "partition_date"]
+    landed = valid.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("new_rows"), F.sum("price").alias("price_sum"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+    )
+    seen = new_items.groupBy(*pair).agg(F.count(F.lit(1)).alias("item_count"))
+    steps = landed.join(seen, pair, "left").withColumns(
+        {"revision": F.lit(1), "listing_count": F.col("new_rows"), "is_new": F.lit(True)}
+    )
+    totals = [c for c in before.columns if c not in pair]
+    last = before.groupBy("observed_date").agg(F.max_by(F.struct("partition_date", *totals), "partition_date").alias("last"))
+    steps = steps.unionByName(last.select("observed_date", "last.*", F.lit(False).alias("is_new")))
+    so_far = Window.partitionBy("observed_date").orderBy("partition_date")
+
+    def total(name: str, kind: str):
+        return F.sum(name).over(so_far).cast(kind).alias(name)
+
+    return steps.select(
+        "observed_date", total("revision", "int"), "new_rows", total("listing_count", "long"),
+        total("item_count", "long"), total("price_sum", "double"), F.min("min_price").over(so_far).alias("min_price"),
+        F.max("max_price").over(so_far).alias("max_price"), "partition_date", "is_new",
+    ).where("is_new").drop("is_new")

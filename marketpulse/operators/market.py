@@ -453,14 +453,18 @@ def period_start(period: str, as_of: dt.datetime) -> dt.datetime | None:
     raise ValueError(f"unknown period {period!r}")
 
 
-def symbol_performance(bars: DataFrame) -> DataFrame:
-    """Per symbol, return, volatility and deepest fall over the bars given.
+def usable_closes(bars: DataFrame) -> DataFrame:
+    """symbol, bar_date and close of every bar whose close is a positive finite number.
 
-    Closes that are not positive finite numbers are ignored; of a bar delivered
-    twice the greater close counts.
+    Of a bar delivered twice the greater close counts.
     """
     close = F.col("close_price")
-    closes = bars.where((close > 0) & (close < float("inf"))).groupBy("symbol", "bar_date").agg(F.max(close).alias("close"))
+    return bars.where((close > 0) & (close < float("inf"))).groupBy("symbol", "bar_date").agg(F.max(close).alias("close"))
+
+
+def symbol_performance(bars: DataFrame) -> DataFrame:
+    """Per symbol, return, volatility and deepest fall over the bars given."""
+    closes = usable_closes(bars)
     by_date = Window.partitionBy("symbol").orderBy("bar_date")
     moves = closes.select(
         "symbol", "bar_date", "close",
@@ -476,3 +480,66 @@ def symbol_performance(bars: DataFrame) -> DataFrame:
     )
     gain = (F.col("last_close") / F.col("first_close") - 1).alias("total_return")
     return found.select("symbol", "bar_count", "first_close", "last_close", gain, "volatility", "max_drawdown")
+
+
+def analyst_track_record(actions: DataFrame, bars: DataFrame, horizon: int = 20) -> DataFrame:
+    """How share prices moved after each firm's upgrades, downgrades and other actions.
+
+    An action is measured from the last close before its day, so that the first
+    reaction counts, to the close ``horizon`` bars later.  Actions without either
+    close are counted but not measured; repeated deliveries count once.  Bars and
+    actions of a symbol are sorted together, so finding the close needs no join.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("bar_date")
+    closes = usable_closes(bars).where(F.col("symbol").isNotNull())
+    moves = closes.select(
+        "symbol", F.col("bar_date").alias("at"), F.lit(1).alias("is_bar"),
+        F.struct((F.lead("close", horizon).over(by_date) / F.col("close") - 1).alias("gain")).alias("bar"),
+    )
+    taken = actions.distinct().select(
+        "symbol", F.to_date("action_date").cast("timestamp_ntz").alias("at"), F.lit(0).alias("is_bar"),
+        F.coalesce("firm", F.lit("Unknown")).alias("firm"), F.coalesce("action", F.lit("Unknown")).alias("action"),
+    )
+    # a bar of the action's own day sorts behind the action
+    until_now = Window.partitionBy("symbol").orderBy("at", "is_bar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = taken.unionByName(moves, allowMissingColumns=True)
+    measured = both.withColumn("gain", F.last("bar", ignorenulls=True).over(until_now)["gain"]).where(F.col("is_bar") == 0)
+    return measured.groupBy("firm", "action").agg(
+        F.count(F.lit(1)).alias("action_count"),
+        F.count("gain").alias("measured_count"),
+        F.avg("gain").alias("avg_return"),
+        F.median("gain").alias("median_return"),
+        F.avg((F.col("gain") > 0).cast("double")).alias("rise_share"),
+    )
+
+
+def market_peers(bars: DataFrame, chosen: DataFrame, peers: int = 10, min_returns: int = 20) -> DataFrame:
+    """For each chosen symbol, the symbols whose returns correlate most with its own.
+
+    Two returns are compared where they span the same two dates.  Pairs with fewer
+    than ``min_returns`` of them, or with one side that never changes, are left out.
+    Work grows with the chosen symbols times all returns; each pair is summed up
+    before the shuffle.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("bar_date")
+    returns = usable_closes(bars).select(
+        "symbol", "bar_date", F.lag("bar_date").over(by_date).alias("since"),
+        (F.col("close") / F.lag("close").over(by_date) - 1).alias("gain"),
+    ).where(F.col("since").isNotNull())
+    own = returns.join(chosen.select("symbol").distinct(), "symbol", "left_semi")
+    others = returns.withColumnsRenamed({"symbol": "peer_symbol", "gain": "peer_gain"})
+    pairs = (
+        own.join(others, ["bar_date", "since"])
+        .where(F.col("symbol") != F.col("peer_symbol"))
+        .groupBy("symbol", "peer_symbol")
+        .agg(
+            F.count(F.lit(1)).alias("common_returns"),
+            F.corr("gain", "peer_gain").alias("correlation"),
+            (F.min("gain") < F.max("gain")).alias("moves"),
+            (F.min("peer_gain") < F.max("peer_gain")).alias("peer_moves"),
+        )
+        .where((F.col("common_returns") >= min_returns) & F.col("moves") & F.col("peer_moves"))
+    )
+    best = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer_symbol")
+    ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= peers)
+    return ranked.select("symbol", "rank", "peer_symbol", "correlation", "common_returns")

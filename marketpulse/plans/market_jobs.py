@@ -406,3 +406,51 @@ m AS (SELECT *, c / lag(c) OVER w - 1 AS g, c / max(c) OVER w - 1 AS below FROM
 SELECT symbol, count(*)::BIGINT AS bar_count, arg_min(c, bar_date) AS first_close, arg_max(c, bar_date) AS last_close,
        arg_max(c, bar_date) / arg_min(c, bar_date) - 1 AS total_return, stddev_samp(g) AS volatility, min(below) AS max_drawdown
 FROM m GROUP BY symbol"""
+
+
+def analyst_track_record(spark: SparkSession, data_dir: str, horizon: int = 20) -> DataFrame:
+    """Share-price moves after each analyst firm's actions."""
+    return market.analyst_track_record(_table(spark, data_dir, ANALYST_ACTIONS), _table(spark, data_dir, PRICE_BARS), horizon)
+
+
+USABLE_CLOSES_CTE = """
+b AS (SELECT symbol, bar_date, max(close_price) AS c FROM price_bars
+      WHERE close_price > 0 AND isfinite(close_price) GROUP BY ALL)"""
+
+ANALYST_TRACK_RECORD_SQL = (
+    "WITH "
+    + USABLE_CLOSES_CTE
+    + """,
+m AS (SELECT symbol, bar_date, lead(c, 20) OVER (PARTITION BY symbol ORDER BY bar_date) / c - 1 AS g FROM b),
+a AS (SELECT DISTINCT * FROM analyst_actions),
+r AS (SELECT a.firm, a.action, m.g FROM a ASOF LEFT JOIN m
+      ON a.symbol = m.symbol AND date_trunc('day', a.action_date) > m.bar_date)
+SELECT coalesce(firm, 'Unknown') AS firm, coalesce(action, 'Unknown') AS action, count(*) AS action_count,
+       count(g) AS measured_count, avg(g) AS avg_return, median(g) AS median_return,
+       avg(CASE WHEN g > 0 THEN 1.0 WHEN g IS NOT NULL THEN 0.0 END) AS rise_share
+FROM r GROUP BY coalesce(firm, 'Unknown'), coalesce(action, 'Unknown')"""
+)
+
+
+def market_peers(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, peers: int = 10, min_returns: int = 20
+) -> DataFrame:
+    """The companies whose share prices move most like those of the chosen ones (the watchlist by default)."""
+    chosen = market.chosen_symbols(spark, symbols, _table(spark, data_dir, WATCHLIST))
+    return market.market_peers(_table(spark, data_dir, PRICE_BARS), chosen, peers, min_returns)
+
+
+MARKET_PEERS_SQL = (
+    "WITH "
+    + USABLE_CLOSES_CTE
+    + """,
+r AS (SELECT symbol, bar_date, lag(bar_date) OVER w AS since, c / lag(c) OVER w - 1 AS g FROM b
+      WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)),
+p AS (SELECT x.symbol, y.symbol AS peer_symbol, corr(x.g, y.g) AS correlation, count(*) AS common_returns
+      FROM r x JOIN r y ON x.bar_date = y.bar_date AND x.since = y.since AND x.symbol <> y.symbol
+      WHERE x.symbol IN (SELECT symbol FROM watchlist)
+      GROUP BY ALL HAVING count(*) >= 20 AND min(x.g) < max(x.g) AND min(y.g) < max(y.g))
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer_symbol) AS rank, peer_symbol,
+       correlation, common_returns
+FROM p QUALIFY rank <= 10"""
+)

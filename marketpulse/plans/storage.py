@@ -33,7 +33,8 @@ def table_location(store: str, table: str) -> str:
 def _empty_days(df: DataFrame, store: str, table: str, partition: str, processed: DataFrame) -> None:
     """Overwrite stored days that were processed again but have no rows any more with an empty one.
 
-    Day lists are bounded by the calendar.
+    Day lists are bounded by the calendar; of the stored table only the processed
+    days are looked at.
     """
     location = table_location(store, table)
     try:
@@ -42,7 +43,8 @@ def _empty_days(df: DataFrame, store: str, table: str, partition: str, processed
         if error.getCondition() == "PATH_NOT_FOUND":
             return
         raise
-    days = stored.select(partition).distinct().join(processed.select(partition).distinct(), partition, "left_semi")
+    again = [r[0] for r in processed.select(partition).distinct().collect()]
+    days = stored.where(F.col(partition).isin(again)).select(partition).distinct()
     for (day,) in days.join(df.select(partition).distinct(), partition, "left_anti").collect():
         df.sparkSession.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(f"{location}/{partition}={day}")
 
@@ -78,6 +80,16 @@ def read_stored(spark: SparkSession, store: str, table: str, like: DataFrame) ->
     return spark.read.schema(like.schema).parquet(table_location(store, table)).select(*like.columns)
 
 
+def read_if_stored(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+    """A stored table, or no rows where it has not been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(table_location(store, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_and_read_days(df: DataFrame, store: str, table: str, processed: DataFrame | None = None) -> DataFrame:
     write_days(df, store, table, processed=processed)
     return read_stored(df.sparkSession, store, table, df)
