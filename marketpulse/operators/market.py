@@ -534,7 +534,8 @@ def market_peers(bars: DataFrame, chosen: DataFrame, peers: int = 10, min_return
         .groupBy("symbol", "peer_symbol")
         .agg(
             F.count(F.lit(1)).alias("common_returns"),
-            F.corr("gain", "peer_gain").alias("correlation"),
+            # null, not an error, where a side never changes
+            F.try_divide(F.covar_pop("gain", "peer_gain"), F.stddev_pop("gain") * F.stddev_pop("peer_gain")).alias("correlation"),
             (F.min("gain") < F.max("gain")).alias("moves"),
             (F.min("peer_gain") < F.max("peer_gain")).alias("peer_moves"),
         )

@@ -13,6 +13,7 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketpulse.session import new_store
 
@@ -80,7 +81,7 @@ def read_stored(spark: SparkSession, store: str, table: str, like: DataFrame) ->
     return spark.read.schema(like.schema).parquet(table_location(store, table)).select(*like.columns)
 
 
-def read_if_stored(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+def read_if_stored(spark: SparkSession, store: str, table: str, schema: str | StructType) -> DataFrame:
     """A stored table, or no rows where it has not been written yet."""
     try:
         return spark.read.schema(schema).parquet(table_location(store, table))
