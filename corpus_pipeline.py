@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame.  ``run`` writes
 every stage's result to the shared folder and reads it back for the next one, so
 a lost executor never repeats more than one stage.
+
+Documents without a text, with an empty one or with fewer than 20 words go in the
+first stage.  Null ids, languages and sources are kept: rows are told apart by
+themselves, not by their id, so a row delivered twice counts as a copy.  An empty
+table gives no sequences.
 """
 
 from __future__ import annotations
